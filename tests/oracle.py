@@ -31,9 +31,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is None:
             v = v.tz_localize("UTC")
@@ -59,9 +59,19 @@ def assert_same_multiset(spark_df, folder: str, sql: str, ordered: bool = False)
     cols, got = spark_rows(spark_df)
     ref_cols, want = duckdb_result(folder, sql)
     assert ref_cols == cols, (ref_cols, cols)
-    key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
     if not ordered:
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def _sort_key(row):
+    return tuple((x is None, type(x).__name__, f"{x:.6g}" if isinstance(x, float) else str(x))
+                 for x in row)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y

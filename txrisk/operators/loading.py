@@ -76,7 +76,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def derive_fact_columns(rows: DataFrame) -> DataFrame:
+def derive_fact_columns(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Event time, boolean controls, fraud label and cost columns, in fact column order."""
     return rows.select(
         "transaction_id",
@@ -95,15 +95,22 @@ def derive_fact_columns(rows: DataFrame) -> DataFrame:
         (F.col("class") == 1).alias("is_fraud"),
         cost_if_fraud().alias("cost_if_fraud"),
         high_value().alias("flag_over_50k"),
+        *extra,
     )
 
 
-def build_fact(rows: DataFrame, dim_geo: DataFrame) -> DataFrame:
+def build_fact(rows: DataFrame, dim_geo: DataFrame, loaded_ids: DataFrame | None = None,
+               keep_batch: bool = False) -> DataFrame:
     """The transaction fact from accepted rows: drop incomplete rows, keep first deliveries,
-    resolve area ids (an inner many-to-one join on the exact name) and derive columns."""
+    skip ids already in ``loaded_ids``, resolve area ids (an inner many-to-one join on the
+    exact name; the area table is small) and derive columns."""
     firsts = first_deliveries(loadable_rows(rows))
+    if loaded_ids is not None:
+        firsts = firsts.join(loaded_ids.select("transaction_id"), "transaction_id", "left_anti")
     geo = dim_geo.select(F.col("geo_area_name").alias("geo_area"), "geo_area_id")
-    return derive_fact_columns(firsts.join(geo, "geo_area", "inner")).select(*FACT_COLUMNS)
+    extra = ("batch_id",) if keep_batch else ()
+    return derive_fact_columns(firsts.join(geo, "geo_area", "inner"), extra).select(
+        *FACT_COLUMNS, *extra)
 
 
 # Reference SQL (DuckDB): accepted rows, dimensions and the fact, as common table expressions.

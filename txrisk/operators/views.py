@@ -116,16 +116,30 @@ def latest_model_score(fact: DataFrame, scores: DataFrame) -> DataFrame:
     return newest_scores(scores).join(fact.select(*TXN_KEY), TXN_KEY, "left_semi")
 
 
-def expected_loss(fact: DataFrame, scores: DataFrame) -> DataFrame:
-    """Latest score times cost if fraud, with transaction context; reads the fact once."""
+EXPECTED_LOSS_COLUMNS = [
+    "transaction_id", "transaction_date", "transaction_ts", "customer_id", "geo_area_name",
+    "transaction_type", "is_3ds", "is_tokenized", "amount", "cost_if_fraud",
+    "model_version", "scored_at", "risk_score", "expected_loss_aed", "threshold_used", "flag_xgb",
+]
+
+
+def scored_transactions(fact: DataFrame, scores: DataFrame) -> DataFrame:
+    """Expected-loss rows plus the fraud label: the evaluation rows of the decision reports.
+
+    Joins the newest score per key to the fact once (both sides shuffle on the key once).
+    """
     latest = newest_scores(scores)
     return fact.join(latest, TXN_KEY).select(
-        "transaction_id", "transaction_date", "transaction_ts", "customer_id", "geo_area_name",
-        "transaction_type", "is_3ds", "is_tokenized", "amount", "cost_if_fraud",
+        *[c for c in EXPECTED_LOSS_COLUMNS if c != "expected_loss_aed" and c in fact.columns],
         "model_version", "scored_at", "risk_score",
         (F.col("risk_score") * F.col("cost_if_fraud").cast("double")).alias("expected_loss_aed"),
-        "threshold_used", "flag_xgb",
-    )
+        "threshold_used", "flag_xgb", "is_fraud",
+    ).select(*EXPECTED_LOSS_COLUMNS, "is_fraud")
+
+
+def expected_loss(fact: DataFrame, scores: DataFrame) -> DataFrame:
+    """Latest score times cost if fraud, with transaction context; reads the fact once."""
+    return scored_transactions(fact, scores).select(*EXPECTED_LOSS_COLUMNS)
 
 
 def queue_order() -> list[Column]:
@@ -217,13 +231,13 @@ el AS (
          f.transaction_type, f.is_3ds, f.is_tokenized, f.amount, f.cost_if_fraud,
          l.model_version, l.scored_at, l.risk_score,
          l.risk_score * CAST(f.cost_if_fraud AS DOUBLE) AS expected_loss_aed,
-         l.threshold_used, l.flag_xgb
+         l.threshold_used, l.flag_xgb, f.is_fraud
   FROM fact f JOIN latest l USING (transaction_id, transaction_date)
 )"""
 
 LATEST_MODEL_SCORE_SQL = f"WITH {LATEST_SCORE_CTES} SELECT * FROM latest"
 
-EXPECTED_LOSS_SQL = f"WITH {LATEST_SCORE_CTES} SELECT * FROM el"
+EXPECTED_LOSS_SQL = f"WITH {LATEST_SCORE_CTES} SELECT * EXCLUDE (is_fraud) FROM el"
 
 INVESTIGATION_QUEUE_SQL = f"""WITH {LATEST_SCORE_CTES}
 SELECT CAST(row_number() OVER (ORDER BY expected_loss_aed DESC, risk_score DESC, transaction_id, transaction_date) AS INTEGER) AS queue_rank,
@@ -232,3 +246,7 @@ SELECT CAST(row_number() OVER (ORDER BY expected_loss_aed DESC, risk_score DESC,
 FROM el
 ORDER BY expected_loss_aed DESC, risk_score DESC, transaction_id, transaction_date
 LIMIT 500"""
+
+FRAUD_RATE_SERIES_SQL = f"""WITH {LOADED_FACT_CTES}
+SELECT transaction_date, {_rate_sql("count(*) FILTER (WHERE is_fraud)", "count(*)")} AS fraud_rate_pct
+FROM fact GROUP BY transaction_date ORDER BY transaction_date"""
