@@ -36,3 +36,16 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int | Column, id_col:
         .withColumn(id_col, (start_col + F.col("_off") + local).cast("long"))
         .drop("_pid", "_pos", "_off")
     )
+
+
+def rank_within_groups(df: DataFrame, group: str, order_by: list[str], rank_col: str) -> DataFrame:
+    """Rank rows 0, 1, ... within each value of ``group`` in the order of ``order_by``.
+
+    Uses :func:`assign_ids` over ``[group] + order_by`` and subtracts each group's first id;
+    the per-group table (one row per group value) is small by assumption.
+    """
+    numbered = assign_ids(df, [group] + order_by, 0, "_gid")
+    starts = numbered.groupBy(group).agg(F.min("_gid").alias("_start"),
+                                         F.count(F.lit(1)).alias("_group_n"))
+    return numbered.join(F.broadcast(starts), group).withColumn(
+        rank_col, F.col("_gid") - F.col("_start")).drop("_gid", "_start")

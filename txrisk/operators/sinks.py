@@ -125,3 +125,40 @@ def stamp_scores(keyed: DataFrame, model_version: str, threshold: float,
 def only_if_valid(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """``rows`` when every score in ``scores`` is valid, else no rows (the batch is rejected)."""
     return rows.crossJoin(F.broadcast(scores_valid(scores))).where("ok").drop("ok")   # one-row side
+
+
+def _fact_ctes() -> str:
+    from txrisk.operators.loading import LOADED_FACT_CTES
+    return LOADED_FACT_CTES
+
+
+# Reference SQL (DuckDB).
+UNMATCHED_SCORER_ROWS_SQL = f"""WITH {_fact_ctes()},
+sk AS (SELECT time_seconds, customer_id, amount, count(*) AS n FROM scorer_output
+       WHERE time_seconds IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+fk AS (SELECT time_seconds, customer_id, amount, count(*) AS n FROM fact GROUP BY ALL),
+classified AS (
+  SELECT s.time_seconds, s.customer_id, s.amount, s.risk_score,
+    CASE WHEN s.time_seconds IS NULL OR s.customer_id IS NULL OR s.amount IS NULL THEN 'null_key'
+         WHEN sk.n > 1 OR fk.n > 1 THEN 'ambiguous'
+         WHEN fk.n IS NULL THEN 'no_match' END AS reason
+  FROM scorer_output s
+  LEFT JOIN sk ON sk.time_seconds = s.time_seconds AND sk.customer_id = s.customer_id AND sk.amount = s.amount
+  LEFT JOIN fk ON fk.time_seconds = s.time_seconds AND fk.customer_id = s.customer_id AND fk.amount = s.amount
+)
+SELECT * FROM classified WHERE reason IS NOT NULL"""
+
+# The appended rows without the batch's scoring time, which is taken when the job runs.
+ATTACHED_SCORES_SQL = f"""WITH {_fact_ctes()},
+sk AS (SELECT time_seconds, customer_id, amount, count(*) AS n FROM scorer_output
+       WHERE time_seconds IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+fk AS (SELECT time_seconds, customer_id, amount, count(*) AS n, min(transaction_id) AS tid,
+              arg_min(transaction_date, transaction_id) AS tdate FROM fact GROUP BY ALL),
+ok AS (SELECT count(*) FILTER (WHERE risk_score IS NULL OR isnan(risk_score) OR risk_score < 0 OR risk_score > 1) = 0 AS ok
+       FROM scorer_output)
+SELECT fk.tid AS transaction_id, fk.tdate AS transaction_date, 'xgb_v4' AS model_version,
+       s.risk_score, 0.1621::DOUBLE AS threshold_used, s.risk_score >= 0.1621::DOUBLE AS flag_xgb
+FROM scorer_output s
+JOIN sk ON sk.time_seconds = s.time_seconds AND sk.customer_id = s.customer_id AND sk.amount = s.amount
+JOIN fk ON fk.time_seconds = s.time_seconds AND fk.customer_id = s.customer_id AND fk.amount = s.amount, ok
+WHERE sk.n = 1 AND fk.n = 1 AND ok.ok"""

@@ -81,3 +81,14 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
                             read_table(spark, folder, "geo_area_dim"),
                             read_table(spark, folder, "card_customers"))
+
+
+def warehouse_from_inputs(spark: SparkSession, folder: str, job: str = "warehouse") -> Warehouse:
+    """A new warehouse holding the loaded batches of ``folder`` and its stored score history."""
+    wh = Warehouse(spark, new_run_dir(spark, job))
+    load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
+                     read_table(spark, folder, "geo_area_dim"),
+                     read_table(spark, folder, "card_customers"))
+    scores = wh.stage("model_scores", read_table(spark, folder, "score_history"))
+    wh.publish(appends={"model_scores": scores})
+    return wh

@@ -119,24 +119,25 @@ class Warehouse:
             out.write.parquet(path)
         return [{"path": path, "drop_dates": []}]
 
-    def read(self, name: str) -> DataFrame:
-        """The published rows of table ``name``."""
+    def read_segment(self, name: str, seg: dict) -> DataFrame:
+        """The rows of one segment of table ``name``, in the table's column order."""
         schema, part = TABLES[name]
+        df = self.spark.read.schema(schema).parquet(seg["path"])
+        if seg.get("drop_dates"):
+            df = df.where(~F.col(part).cast("string").isin(*seg["drop_dates"]))
+        return df.select(*[f.name for f in schema.fields])
+
+    def read(self, name: str) -> DataFrame:
+        """The published rows of table ``name``: the union of its segments."""
+        schema, _ = TABLES[name]
         segs = self.state()["tables"][name]
         if not segs:
             return self.spark.createDataFrame([], schema)
-        plain = [s["path"] for s in segs if not s.get("drop_dates")]
-        frames = []
-        if plain:
-            frames.append(self.spark.read.schema(schema).parquet(*plain))
-        for s in segs:
-            if s.get("drop_dates"):
-                df = self.spark.read.schema(schema).parquet(s["path"])
-                frames.append(df.where(~F.col(part).cast("string").isin(*s["drop_dates"])))
+        frames = [self.read_segment(name, s) for s in segs]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out.select(*[f.name for f in schema.fields])
+        return out
 
     def segments(self, name: str) -> list[dict]:
         return [dict(s) for s in self.state()["tables"][name]]
