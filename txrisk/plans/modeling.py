@@ -20,18 +20,22 @@ from txrisk.sources.bundle import Bundle, load_bundle, save_bundle
 LABEL_COLUMNS = ["is_fraud", "cost_if_fraud", "amount"]
 
 
+def feature_source_rows(accepted_rows: DataFrame) -> DataFrame:
+    """Staging values of the delivery each loaded transaction keeps, with label and cost."""
+    rows = loading.first_deliveries(loading.loadable_rows(accepted_rows))
+    return rows.select(
+        "transaction_id", event_date().alias("transaction_date"), *V_COLUMNS, "amount",
+        "transaction_type", "time_days", "customer_type", "age", "is_3ds", "is_tokenized",
+        "geo_area", (F.col("class") == 1).alias("is_fraud"), cost_if_fraud().alias("cost_if_fraud"),
+    )
+
+
 class ModelInputs(Inputs):
     """Inputs plus the labelled feature source rows, the split and the fitted features."""
 
     @cached_property
     def source_rows(self) -> DataFrame:
-        """Staging values of the delivery each loaded transaction keeps, with label and cost."""
-        rows = loading.first_deliveries(loading.loadable_rows(self.accepted_rows))
-        return rows.select(
-            "transaction_id", event_date().alias("transaction_date"), *V_COLUMNS, "amount",
-            "transaction_type", "time_days", "customer_type", "age", "is_3ds", "is_tokenized",
-            "geo_area", (F.col("class") == 1).alias("is_fraud"), cost_if_fraud().alias("cost_if_fraud"),
-        )
+        return feature_source_rows(self.accepted_rows)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -189,3 +193,41 @@ def now_utc() -> dt.datetime:
 
 
 DEFAULT_SCORING = {"model_version": DEPLOYED_MODEL_VERSION, "threshold": DEPLOYED_THRESHOLD}
+
+
+def score_batch_job(wh, bundle: Bundle, rows: DataFrame, model_version: str, threshold: float,
+                    scored_at: dt.datetime) -> DataFrame:
+    """Production scoring: features from the bundle, score, flag, append to the history."""
+    from txrisk.plans.sink_jobs import append_scores
+    keyed = score_with_bundle(rows, bundle)
+    return append_scores(wh, keyed, model_version, threshold, scored_at)
+
+
+def score_batch(spark: SparkSession, folder: str,
+                model_version: str = DEPLOYED_MODEL_VERSION,
+                threshold: float = DEPLOYED_THRESHOLD) -> DataFrame:
+    """Score every loaded transaction with the deployed bundle and append to the history."""
+    from txrisk.plans.loading_jobs import warehouse_from_inputs
+    inp = ModelInputs(spark, folder)
+    bundle = deployed_bundle(spark, folder)
+    wh = warehouse_from_inputs(spark, folder)
+    return score_batch_job(wh, bundle, inp.source_rows, model_version, threshold, now_utc())
+
+
+def retrain_and_redeploy(spark: SparkSession, folder: str, new_version: str = "xgb_v5") -> DataFrame:
+    """Retrain, save a new bundle version, rescore every transaction and rebuild the queue."""
+    from txrisk.operators import views
+    from txrisk.plans.loading_jobs import warehouse_from_inputs
+    inp = ModelInputs(spark, folder)
+    out = new_run_dir(spark, f"retrain-{new_version}")
+    bundle, _ = train_bundle(inp, new_version, out)
+    wh = warehouse_from_inputs(spark, folder)
+    appended = score_batch_job(wh, bundle, inp.source_rows, new_version, bundle.threshold, now_utc())
+    queue = views.investigation_queue(views.expected_loss(wh.read("fact_transactions"),
+                                                          wh.read("model_scores")))
+    queue.write.parquet(f"{out}/investigation_queue")
+    counts = appended.agg(F.count(F.lit(1)).alias("n_scored"), F.count_if("flag_xgb").alias("n_flagged"))
+    q = spark.read.parquet(f"{out}/investigation_queue").agg(F.count(F.lit(1)).alias("queue_size"))
+    return counts.crossJoin(q).select(
+        F.lit(new_version).alias("model_version"), F.lit(bundle.threshold).alias("operational_thr"),
+        "n_scored", "n_flagged", "queue_size")
