@@ -82,6 +82,20 @@ def avg_half_up(col: Column | str, places: int = 2) -> Column:
     return F.when(F.count(c) > 0, exact.cast(f"decimal(38,{places})"))
 
 
+def avg_from_totals(total: Column, n: Column, places: int = 2) -> Column:
+    """``total / n`` rounded half up to ``places`` exactly, for non-negative totals; null when
+    ``n`` is 0.  The same rule as :func:`avg_half_up`, from stored sums and counts."""
+    t = total.cast("decimal(38,6)")
+    nd = n.cast("decimal(20,0)")
+    q = t / nd
+    rounded = F.round(q, places)
+    shifted = q * F.lit(10 ** places)
+    on_midpoint = (shifted - F.floor(shifted)) == F.lit(Decimal("0.5"))
+    step = F.lit(Decimal(1).scaleb(-places))
+    exact = F.when(on_midpoint & (t < q * nd), rounded - step).otherwise(rounded)
+    return F.when(n > 0, exact.cast(f"decimal(38,{places})"))
+
+
 def tf_flag(col: Column | str) -> Column:
     """Render a boolean-like value as ``T`` or ``F``; any other value is returned unchanged.
 

@@ -36,6 +36,15 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "batch_rejections": (T.StructType([
         T.StructField("batch_id", T.LongType()), T.StructField("rule", T.StringType()),
         T.StructField("n_rows", T.LongType())]), None),
+    "daily_state": (T.StructType([
+        T.StructField("transaction_date", T.DateType()), T.StructField("n_tx", T.LongType()),
+        T.StructField("n_fraud", T.LongType()), T.StructField("sum_amount", T.DecimalType(38, 6)),
+        T.StructField("sum_fraud_amount", T.DecimalType(38, 6))]), None),
+    "investigation_queue": (T.StructType([
+        T.StructField("queue_rank", T.IntegerType()), T.StructField("transaction_id", T.LongType()),
+        T.StructField("transaction_date", T.DateType()), T.StructField("risk_score", T.DoubleType()),
+        T.StructField("expected_loss_aed", T.DoubleType()), T.StructField("model_version", T.StringType()),
+        T.StructField("scored_at", T.TimestampType())]), None),
     "quarantine": (T.StructType([
         T.StructField("source", T.StringType()), T.StructField("reason", T.StringType()),
         T.StructField("row", T.StringType())]), None),
