@@ -137,11 +137,14 @@ UNMATCHED_SCORER_ROWS_SQL = f"""WITH {_fact_ctes()},
 sk AS (SELECT time_seconds, customer_id, amount, count(*) AS n FROM scorer_output
        WHERE time_seconds IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
 fk AS (SELECT time_seconds, customer_id, amount, count(*) AS n FROM fact GROUP BY ALL),
+ok AS (SELECT count(*) FILTER (WHERE risk_score IS NULL OR isnan(risk_score) OR risk_score < 0 OR risk_score > 1) = 0 AS ok
+       FROM scorer_output),
 classified AS (
   SELECT s.time_seconds, s.customer_id, s.amount, s.risk_score,
     CASE WHEN s.time_seconds IS NULL OR s.customer_id IS NULL OR s.amount IS NULL THEN 'null_key'
          WHEN sk.n > 1 OR fk.n > 1 THEN 'ambiguous'
-         WHEN fk.n IS NULL THEN 'no_match' END AS reason
+         WHEN fk.n IS NULL THEN 'no_match'
+         WHEN NOT (SELECT ok FROM ok) THEN 'batch_rejected' END AS reason
   FROM scorer_output s
   LEFT JOIN sk ON sk.time_seconds = s.time_seconds AND sk.customer_id = s.customer_id AND sk.amount = s.amount
   LEFT JOIN fk ON fk.time_seconds = s.time_seconds AND fk.customer_id = s.customer_id AND fk.amount = s.amount

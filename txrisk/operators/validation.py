@@ -61,24 +61,34 @@ def conflicting_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_raw_batches(raw: DataFrame) -> DataFrame:
-    """One row per (batch_id, broken rule) with the number of the batch's rows breaking it."""
+def batch_rule_counts(raw: DataFrame) -> DataFrame:
+    """One row per batch: its row count, rows lacking a loadable field, and rows breaking each
+    rule (``customer_conflict`` included), all from one aggregate plus the conflict check."""
     rules = row_rules()
     counts = raw.groupBy("batch_id").agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()]
-    )
-    row_level = counts.unpivot("batch_id", list(rules), "rule", "n_rows").where(
-        F.col("n_rows") > 0
-    )
-    conflict = (
-        conflicting_customers(raw)
-        .groupBy("batch_id")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .select("batch_id", F.lit("customer_conflict").alias("rule"), "n_rows")
-    )
-    return row_level.unionByName(conflict).select(
-        "batch_id", "rule", F.col("n_rows").cast("long")
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~_loadable()).alias("n_incomplete"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()],
     )
+    conflict = conflicting_customers(raw).groupBy("batch_id").agg(
+        F.sum("n_rows").alias("customer_conflict"))
+    return counts.join(conflict, "batch_id", "left").na.fill(0, ["customer_conflict"])
+
+
+RULE_NAMES = ["class_value", "control_value", "type_value", "customer_type_value", "age_value",
+              "time_missing", "type_missing", "control_missing", "amount_negative",
+              "customer_conflict"]
+
+
+def violations_from_counts(counts: DataFrame) -> DataFrame:
+    """Long form of :func:`batch_rule_counts`: (batch_id, rule, n_rows) for broken rules."""
+    return counts.unpivot("batch_id", RULE_NAMES, "rule", "n_rows").where(
+        F.col("n_rows") > 0).select("batch_id", "rule", F.col("n_rows").cast("long"))
+
+
+def validate_raw_batches(raw: DataFrame) -> DataFrame:
+    """One row per (batch_id, broken rule) with the number of the batch's rows breaking it."""
+    return violations_from_counts(batch_rule_counts(raw))
 
 
 def accepted_batches(raw: DataFrame, violations: DataFrame | None = None) -> DataFrame:

@@ -1,17 +1,47 @@
-"""Lazily built frames over one input folder, shared by the queries of one run."""
+"""Frames over one input folder: the raw tables and the warehouse loaded from them.
+
+Reports read a warehouse loaded from the folder's raw batches (date-partitioned Parquet), not
+a recomputation from raw rows.  The warehouse is built once per input folder under the work
+folder and brought up to date incrementally: only batches it has not seen are loaded.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txrisk.operators import loading, validation
+from txrisk.operators import validation
+from txrisk.session import work_root
 from txrisk.sources.tables import read_table
+from txrisk.sources.warehouse import Warehouse
+
+_CURRENT: dict[tuple[str, str], Warehouse] = {}
+
+
+def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse of ``folder``'s raw batches, loading any batch it has not seen yet.
+
+    Checked once per session and folder; later calls reuse the published state.
+    """
+    from txrisk.plans.loading_jobs import load_new_batches
+
+    root = work_root(spark)
+    key = (root, folder.rstrip("/"))
+    if key not in _CURRENT:
+        name = hashlib.sha1(key[1].encode()).hexdigest()[:16]
+        wh = Warehouse(spark, f"{root}/txrisk/loaded/{name}")
+        load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
+                         read_table(spark, folder, "geo_area_dim"),
+                         read_table(spark, folder, "card_customers"))
+        _CURRENT[key] = wh
+    return _CURRENT[key]
 
 
 class Inputs:
-    """The input tables of a folder and the loaded warehouse they imply.
+    """The input tables of a folder and its loaded warehouse.
 
     Each frame is built once per instance, so one query that needs the fact in several places
     plans it once.
@@ -32,21 +62,28 @@ class Inputs:
     def violations(self) -> DataFrame:
         return validation.validate_raw_batches(self.raw)
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return loaded_warehouse(self.spark, self.folder)
+
     @cached_property
     def accepted_rows(self) -> DataFrame:
-        return validation.accepted_rows(self.raw, self.violations)
+        """Raw rows of the batches the load accepted (a pushed-down batch filter)."""
+        report = self.warehouse.read("batch_report")
+        accepted = [r["batch_id"] for r in report.where("accepted").select("batch_id").collect()]
+        return self.raw.where(F.col("batch_id").isin(accepted))
 
     @cached_property
     def dim_geo(self) -> DataFrame:
-        return loading.load_geo_dimension(self.accepted_rows, self.table("geo_area_dim"))
+        return self.warehouse.read("dim_geo_area")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return loading.upsert_customer_dimension(self.accepted_rows, self.table("card_customers"))
+        return self.warehouse.read("dim_customer")
 
     @cached_property
     def fact(self) -> DataFrame:
-        return loading.build_fact(self.accepted_rows, self.dim_geo)
+        return self.warehouse.read("fact_transactions")
 
     @cached_property
     def scores(self) -> DataFrame:

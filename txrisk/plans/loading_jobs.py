@@ -24,18 +24,15 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
     state = wh.state(refresh=True)
     done = state["batches"]
     new_raw = raw.where(~F.col("batch_id").isin(done)) if done else raw
-    incomplete = ~(F.col("customer_id").isNotNull() & F.col("amount").isNotNull()
-                   & F.col("class").isNotNull() & F.col("geo_area").isNotNull())
-    summary = new_raw.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(incomplete).alias("n_incomplete")
-    ).collect()   # one row per new batch
-    if not summary:
+    counts = validation.batch_rule_counts(new_raw).collect()   # one row per new batch
+    if not counts:
         return wh.read("batch_report")
-    violations = validation.validate_raw_batches(new_raw)
-    rejected_seg = wh.stage("batch_rejections", violations)
-    rejected = {r["batch_id"] for r in wh.spark.read.parquet(rejected_seg[0]["path"])
-                .select("batch_id").distinct().collect()}
-    accepted = sorted(r["batch_id"] for r in summary if r["batch_id"] not in rejected)
+    rules = validation.RULE_NAMES
+    rejections = [(r["batch_id"], rule, int(r[rule])) for r in counts for rule in rules if r[rule] > 0]
+    rejected = {b for b, _, _ in rejections}
+    accepted = sorted(r["batch_id"] for r in counts if r["batch_id"] not in rejected)
+    rejected_seg = wh.stage("batch_rejections", spark.createDataFrame(
+        rejections, "batch_id long, rule string, n_rows long"))
 
     geo = stored_geo if wh.is_new() else wh.read("dim_geo_area")
     customers = stored_customers if wh.is_new() else wh.read("dim_customer")
@@ -46,21 +43,25 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
         rows = new_raw.where(F.col("batch_id").isin(accepted))
         geo_seg = wh.stage("dim_geo_area", loading.load_geo_dimension(rows, geo))
         cust_seg = wh.stage("dim_customer", loading.upsert_customer_dimension(rows, customers))
-        staged_geo = spark.read.parquet(geo_seg[0]["path"])
-        fact_new = loading.build_fact(rows, staged_geo, wh.read("fact_transactions"))
+        staged_geo = wh.read_segment("dim_geo_area", geo_seg[0])
+        fact_new = loading.build_fact(rows, staged_geo, wh.read("fact_transactions"),
+                                      keep_batch=True).persist()
         fact_seg = wh.stage("fact_transactions", fact_new)
-        staged = spark.read.parquet(fact_seg[0]["path"])
-        # Count what was written, per first-delivery batch, from the written files.
         loaded = {r["batch_id"]: r["n"] for r in
-                  _first_batches(rows, staged).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+                  fact_new.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        fact_new.unpersist()
         updates = {"dim_geo_area": geo_seg, "dim_customer": cust_seg}
         appends["fact_transactions"] = fact_seg
+    elif wh.is_new():
+        # Nothing accepted: a new warehouse still starts from the stored dimensions.
+        updates = {"dim_geo_area": wh.stage("dim_geo_area", geo),
+                   "dim_customer": wh.stage("dim_customer", customers)}
     ok = set(accepted)
     report = [
         (int(r["batch_id"]), r["batch_id"] in ok, int(r["n_rows"]),
          int(r["n_incomplete"]) if r["batch_id"] in ok else 0,
          int(loaded.get(r["batch_id"], 0)))
-        for r in summary
+        for r in counts
     ]
     report_df = spark.createDataFrame(
         report, "batch_id long, accepted boolean, n_rows long, n_dropped long, n_loaded long")
@@ -69,12 +70,6 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
     return wh.read("batch_report")
 
 
-def _first_batches(rows: DataFrame, staged_fact: DataFrame) -> DataFrame:
-    """The batch each newly written transaction came from (its first loadable delivery)."""
-    firsts = loading.first_deliveries(loading.loadable_rows(rows)).select("transaction_id", "batch_id")
-    return staged_fact.select("transaction_id").join(firsts, "transaction_id")
-
-
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load all raw batches of ``folder`` into a new warehouse; one report row per batch."""
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
