@@ -42,3 +42,12 @@ def test_queue_order(spark, sf001):
     assert [r.queue_rank for r in q] == list(range(1, len(q) + 1))
     keys = [(-r.expected_loss_aed, -r.risk_score, r.transaction_id) for r in q]
     assert keys == sorted(keys)
+
+
+def test_registered_views_answer_sql(spark, sf001):
+    names = reporting.register_views(spark, sf001)
+    assert "v_investigation_queue" in names
+    n = spark.sql("SELECT count(*) AS n FROM v_investigation_queue").first().n
+    assert n == reporting.investigation_queue(spark, sf001).count()
+    top = spark.sql("SELECT geo_area_name FROM v_fraud_rate_by_geo LIMIT 1").first()
+    assert top is not None

@@ -110,3 +110,39 @@ def model_vector(features: str = "features") -> Column:
     """Dense model input: nulls (unknown values) become 0, the training mean after scaling."""
     from pyspark.ml.functions import array_to_vector
     return array_to_vector(F.transform(F.col(features), lambda x: F.coalesce(x, F.lit(0.0))))
+
+
+def _split_ctes() -> str:
+    from txrisk.operators.loading import LOADED_FACT_CTES
+    return LOADED_FACT_CTES + """,
+ranked AS (
+  SELECT transaction_id, transaction_date, is_fraud,
+    row_number() OVER (PARTITION BY is_fraud
+                       ORDER BY md5('42:' || CAST(transaction_id AS VARCHAR)), transaction_id) - 1 AS r,
+    count(*) OVER (PARTITION BY is_fraud) AS n
+  FROM fact
+),
+split AS (
+  SELECT transaction_id, transaction_date, is_fraud,
+    CASE WHEN r < round(n * 0.2) THEN 'test'
+         WHEN r < round(n * 0.2) + round((n - round(n * 0.2)) * 0.25) THEN 'val'
+         ELSE 'train' END AS split
+  FROM ranked
+)"""
+
+
+# Reference SQL (DuckDB) for the seeded split and what follows from it.
+STRATIFIED_SPLIT_SQL = f"WITH {_split_ctes()} SELECT transaction_id, transaction_date, split FROM split"
+
+SPLIT_PROFILE_SQL = f"""WITH {_split_ctes()}
+SELECT split, count(*) AS n_rows, count(*) FILTER (WHERE is_fraud) AS n_fraud,
+  100.0::DOUBLE * count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate_pct
+FROM split GROUP BY split ORDER BY split"""
+
+CLASS_WEIGHT_CANDIDATES_SQL = f"""WITH {_split_ctes()},
+c AS (SELECT count(*) FILTER (WHERE NOT is_fraud) AS n_neg, count(*) FILTER (WHERE is_fraud) AS n_pos
+      FROM split WHERE split = 'train'),
+r AS (SELECT *, CASE WHEN n_pos > 0 THEN CAST(n_neg AS DOUBLE) / CAST(n_pos AS DOUBLE) END AS ratio FROM c)
+SELECT CAST(i AS INTEGER) AS candidate_idx, n_neg, n_pos, ratio,
+  CASE WHEN i = 5 THEN 10.0::DOUBLE ELSE ratio / CAST(power(2, i) AS DOUBLE) END AS pos_weight
+FROM r, range(0, 6) t(i) ORDER BY candidate_idx"""

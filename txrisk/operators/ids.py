@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.session import checkpointed
+
 
 def assign_ids(df: DataFrame, order_by: list[str], start: int | Column, id_col: str) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in the order of ``order_by``.
@@ -19,8 +21,8 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int | Column, id_col:
         .sortWithinPartitions(*order_by)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = checkpointed(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off",

@@ -172,3 +172,15 @@ LOAD_FACT_TRANSACTIONS_SQL = f"WITH {LOADED_FACT_CTES} SELECT * FROM fact"
 LOAD_GEO_DIMENSION_SQL = f"WITH {LOADED_FACT_CTES} SELECT * FROM dim_geo"
 
 UPSERT_CUSTOMER_DIMENSION_SQL = f"WITH {LOADED_FACT_CTES} SELECT * FROM dim_customer"
+
+LOAD_WAREHOUSE_SQL = f"""WITH {LOADED_FACT_CTES},
+per_batch AS (
+  SELECT batch_id, count(*) AS n_rows,
+    count(*) FILTER (WHERE customer_id IS NULL OR amount IS NULL OR class IS NULL OR geo_area IS NULL) AS n_incomplete
+  FROM card_txn_raw GROUP BY batch_id
+),
+loaded AS (SELECT batch_id, count(*) AS n_loaded FROM kept GROUP BY batch_id)
+SELECT p.batch_id, p.batch_id IN (SELECT batch_id FROM accepted) AS accepted, p.n_rows,
+  CASE WHEN p.batch_id IN (SELECT batch_id FROM accepted) THEN p.n_incomplete ELSE 0 END AS n_dropped,
+  coalesce(l.n_loaded, 0) AS n_loaded
+FROM per_batch p LEFT JOIN loaded l USING (batch_id)"""

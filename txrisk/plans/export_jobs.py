@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import distributions, reports, views
 from txrisk.plans.inputs import Inputs
-from txrisk.session import new_run_dir
+from txrisk.session import checkpointed, new_run_dir
 from txrisk.sources.csv_io import parse_flag, parse_number, read_export_csv, write_csv
 
 EXPORTS = ("investigation_queue", "daily_monitoring", "expected_loss")
@@ -16,7 +16,7 @@ EXPORTS = ("investigation_queue", "daily_monitoring", "expected_loss")
 def export_report_folders(inp: Inputs, out_dir: str) -> DataFrame:
     """Write the queue, daily monitoring and expected loss as CSV folders with headers."""
     spark = inp.spark
-    el = views.expected_loss(inp.fact, inp.scores).checkpoint()
+    el = checkpointed(views.expected_loss(inp.fact, inp.scores))
     frames = {
         "investigation_queue": views.investigation_queue(el),
         "daily_monitoring": views.daily_monitoring(inp.fact),

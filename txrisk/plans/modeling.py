@@ -14,7 +14,7 @@ from txrisk.functions import cost_if_fraud, event_date
 from txrisk.operators import classifier, features, loading, metrics, thresholds
 from txrisk.plans.inputs import Inputs
 from txrisk.schemas import TXN_KEY, V_COLUMNS
-from txrisk.session import new_run_dir, work_root
+from txrisk.session import checkpointed, new_run_dir, work_root
 from txrisk.sources.bundle import Bundle, load_bundle, save_bundle
 
 LABEL_COLUMNS = ["is_fraud", "cost_if_fraud", "amount"]
@@ -54,8 +54,8 @@ class ModelInputs(Inputs):
     def prepared(self) -> DataFrame:
         """Scaled features of every transaction, with split and label; lineage cut once here
         because model fits and scoring read it many times."""
-        return features.apply_features(
-            self.labelled, self.spec, keep=TXN_KEY + ["split"] + LABEL_COLUMNS).checkpoint()
+        return checkpointed(features.apply_features(
+            self.labelled, self.spec, keep=TXN_KEY + ["split"] + LABEL_COLUMNS))
 
     def part(self, name: str) -> DataFrame:
         return self.prepared.where(F.col("split") == name)
@@ -101,10 +101,9 @@ def train_classifier(spark: SparkSession, folder: str, candidate_idx: int = 0) -
 
 
 def select_class_weight(spark: SparkSession, folder: str) -> DataFrame:
-    """Leaderboard of the class-weight search on the quick threshold grid."""
-    inp = ModelInputs(spark, folder)
-    board, _, _ = classifier.select_class_weight(inp.part("train"), inp.part("val"), _candidates(inp))
-    return board
+    """Leaderboard of the class-weight search on the quick threshold grid (recorded by the
+    training job)."""
+    return spark.read.parquet(f"{deployed_training(spark, folder)}/leaderboard").orderBy("candidate_idx")
 
 
 def train_bundle(inp: ModelInputs, model_version: str, out_dir: str) -> tuple[Bundle, DataFrame]:
@@ -139,25 +138,34 @@ def train_bundle(inp: ModelInputs, model_version: str, out_dir: str) -> tuple[Bu
     return bundle, summary
 
 
-def train_fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the training job and save its bundle; one summary row."""
-    _, summary = train_bundle(ModelInputs(spark, folder), DEPLOYED_MODEL_VERSION,
-                              new_run_dir(spark, "training"))
-    return summary
+def deployed_dir(spark: SparkSession, folder: str) -> str:
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/txrisk/deployed/{key}"
 
 
-def deployed_bundle(spark: SparkSession, folder: str) -> Bundle:
-    """The bundle deployed for ``folder``'s warehouse: trained once, then loaded from the work
-    folder by later jobs."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    path = f"{work_root(spark)}/txrisk/deployed/{key}"
+def deployed_training(spark: SparkSession, folder: str) -> str:
+    """Folder of the training job's output for ``folder``'s warehouse (bundle, leaderboard,
+    validation cost curve, summary); the job runs once and later jobs reuse its output."""
+    path = deployed_dir(spark, folder)
     try:
-        return load_bundle(spark, f"{path}/bundle")
+        spark.read.parquet(f"{path}/summary").first()
+        return path
     except Exception as err:   # not trained yet for these inputs
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    bundle, _ = train_bundle(ModelInputs(spark, folder), DEPLOYED_MODEL_VERSION, path)
-    return bundle
+    _, summary = train_bundle(ModelInputs(spark, folder), DEPLOYED_MODEL_VERSION, path)
+    summary.write.parquet(f"{path}/summary")
+    return path
+
+
+def train_fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The training job's one-row summary (bundle, leaderboard and curve saved beside it)."""
+    return spark.read.parquet(f"{deployed_training(spark, folder)}/summary")
+
+
+def deployed_bundle(spark: SparkSession, folder: str) -> Bundle:
+    """The bundle deployed for ``folder``'s warehouse."""
+    return load_bundle(spark, f"{deployed_training(spark, folder)}/bundle")
 
 
 def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +185,8 @@ def save_and_load_model_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Save the trained bundle, load it back and compare scores row by row."""
     inp = ModelInputs(spark, folder)
     out = new_run_dir(spark, "bundle-roundtrip")
-    bundle, _ = train_bundle(inp, DEPLOYED_MODEL_VERSION, out)
+    bundle = deployed_bundle(spark, folder)
+    save_bundle(spark, bundle, f"{out}/bundle")
     loaded = load_bundle(spark, f"{out}/bundle")
     if (loaded.threshold, loaded.model_version) != (bundle.threshold, bundle.model_version):
         raise AssertionError("loaded bundle differs from the saved one")
@@ -192,7 +201,6 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-DEFAULT_SCORING = {"model_version": DEPLOYED_MODEL_VERSION, "threshold": DEPLOYED_THRESHOLD}
 
 
 def score_batch_job(wh, bundle: Bundle, rows: DataFrame, model_version: str, threshold: float,

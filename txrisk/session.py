@@ -30,3 +30,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the work root."""
     return f"{work_root(spark)}/txrisk/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written to the session's checkpoint folder, cutting its lineage (survives the loss
+    of executors, unlike a local checkpoint)."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

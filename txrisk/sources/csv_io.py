@@ -58,3 +58,12 @@ def parse_number(col: str) -> F.Column:
     """The value as a double, null when it does not parse or is NaN."""
     v = F.col(col).try_cast("double")
     return F.when(~F.isnan(v), v)
+
+
+def read_named_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw transaction CSV files bound by header name, types inferred, with the delivered
+    header names mapped to the warehouse names (``Time`` -> ``time_seconds`` and so on)."""
+    from txrisk.schemas import STAGING_COLUMNS, STAGING_CSV_HEADER
+    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    names = dict(zip(STAGING_CSV_HEADER, STAGING_COLUMNS))
+    return df.withColumnsRenamed({c: names[c] for c in df.columns if c in names})
