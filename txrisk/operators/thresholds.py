@@ -7,7 +7,7 @@ threshold is the review cost of its false alarms plus the fraud cost of its miss
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.config import FP_COST
@@ -32,8 +32,17 @@ def threshold_grid(spark: SparkSession, segments=FULL_GRID) -> DataFrame:
     return spark.createDataFrame(list(enumerate(values)), "idx int, thr double")
 
 
-def _grid_array(values: list[float]):
-    return F.array(*[F.lit(v) for v in values])
+def grid_position(score: Column, values: list[float]) -> Column:
+    """Number of grid values at or below ``score``, for a non-decreasing grid.
+
+    A balanced CASE tree: about log2(len(values)) comparisons per row, all in generated code.
+    """
+    def count(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(score >= F.lit(values[mid]), count(mid + 1, hi)).otherwise(count(lo, mid))
+    return count(0, len(values))
 
 
 def cost_curve(rows: DataFrame, segments=FULL_GRID, fp_cost: int = FP_COST,
@@ -48,9 +57,8 @@ def cost_curve(rows: DataFrame, segments=FULL_GRID, fp_cost: int = FP_COST,
     spark = rows.sparkSession
     values = grid_values(segments)
     n = len(values)
-    grid = _grid_array(values)
     bucketed = rows.select(
-        F.size(F.filter(grid, lambda t: t <= F.col(score))).alias("b"),
+        grid_position(F.col(score), values).alias("b"),
         F.col(label).alias("_fraud"),
         F.col(cost).cast("decimal(38,6)").alias("_cost"),
     )
