@@ -27,6 +27,8 @@ CASES = [
     (reporting.latest_model_score, views.LATEST_MODEL_SCORE_SQL),
     (reporting.expected_loss, views.EXPECTED_LOSS_SQL),
     (reporting.investigation_queue, views.INVESTIGATION_QUEUE_SQL),
+    (reporting.high_value_review_list, views.HIGH_VALUE_REVIEW_LIST_SQL),
+    (reporting.model_version_monitoring, views.MODEL_VERSION_MONITORING_SQL),
 ]
 
 

@@ -250,3 +250,49 @@ LIMIT 500"""
 FRAUD_RATE_SERIES_SQL = f"""WITH {LOADED_FACT_CTES}
 SELECT transaction_date, {_rate_sql("count(*) FILTER (WHERE is_fraud)", "count(*)")} AS fraud_rate_pct
 FROM fact GROUP BY transaction_date ORDER BY transaction_date"""
+
+
+def high_value_review_list(fact: DataFrame, scores: DataFrame, review_cost: int = 200) -> DataFrame:
+    """Payments at or above the high-value limit, which are reviewed by hand instead of by the
+    model, with their latest score when one exists; largest amounts first."""
+    latest = newest_scores(scores).select(*TXN_KEY, "model_version", "risk_score")
+    return (
+        fact.where(F.col("flag_over_50k"))
+        .join(latest, TXN_KEY, "left")
+        .select("transaction_id", "transaction_date", "transaction_ts", "customer_id",
+                "geo_area_name", "amount", "cost_if_fraud", "is_fraud", "model_version",
+                "risk_score", F.lit(review_cost).cast("int").alias("review_cost"))
+        .orderBy(F.desc("amount"), "transaction_id", "transaction_date")
+    )
+
+
+def model_version_monitoring(fact: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per model version and transaction date: stored scores of loaded transactions, their
+    mean, and how many were flagged, for watching a model's behaviour drift over time."""
+    scored = scores.join(fact.select(*TXN_KEY), TXN_KEY, "left_semi")
+    n = F.count(F.lit(1))
+    flagged = F.count_if("flag_xgb")
+    return scored.groupBy("model_version", "transaction_date").agg(
+        n.alias("n_scores"), F.avg("risk_score").alias("mean_risk_score"),
+        flagged.alias("n_flagged"), (F.lit(100.0) * flagged / n).alias("flag_rate_pct"),
+    ).orderBy("model_version", "transaction_date")
+
+
+HIGH_VALUE_REVIEW_LIST_SQL = f"""WITH {LATEST_SCORE_CTES}
+SELECT f.transaction_id, f.transaction_date, f.transaction_ts, f.customer_id, f.geo_area_name, f.amount,
+       f.cost_if_fraud, f.is_fraud, l.model_version, l.risk_score, 200 AS review_cost
+FROM fact f LEFT JOIN (
+  SELECT s.transaction_id, s.transaction_date, s.model_version, s.risk_score FROM score_history s
+  QUALIFY row_number() OVER (PARTITION BY s.transaction_id, s.transaction_date
+                             ORDER BY s.scored_at DESC, s.model_version DESC) = 1
+) l USING (transaction_id, transaction_date)
+WHERE f.flag_over_50k
+ORDER BY f.amount DESC, f.transaction_id, f.transaction_date"""
+
+MODEL_VERSION_MONITORING_SQL = f"""WITH {LOADED_FACT_CTES}
+SELECT s.model_version, s.transaction_date, count(*) AS n_scores, avg(s.risk_score) AS mean_risk_score,
+       count(*) FILTER (WHERE s.flag_xgb) AS n_flagged,
+       100.0::DOUBLE * count(*) FILTER (WHERE s.flag_xgb) / count(*) AS flag_rate_pct
+FROM score_history s
+WHERE EXISTS (SELECT 1 FROM fact f WHERE f.transaction_id = s.transaction_id AND f.transaction_date = s.transaction_date)
+GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -73,3 +73,15 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return list(frames)
+
+
+def high_value_review_list(spark: SparkSession, folder: str) -> DataFrame:
+    """High-value payments for manual review, with their latest score."""
+    inp = Inputs(spark, folder)
+    return views.high_value_review_list(inp.fact, inp.scores)
+
+
+def model_version_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily score volume, mean and flag rate per model version."""
+    inp = Inputs(spark, folder)
+    return views.model_version_monitoring(inp.fact, inp.scores)

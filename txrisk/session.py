@@ -37,3 +37,28 @@ def checkpointed(df):
     of executors, unlike a local checkpoint)."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for the input: about 128 MB per scan split and per shuffle
+    partition (at least two waves of tasks), adaptive execution with skew-join splitting, and
+    broadcasts only below Spark's size threshold.
+
+    Apply with ``SparkSession.builder.config(map=scale_settings(...))`` before the session
+    starts; the jobs themselves never change session settings.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
