@@ -15,16 +15,10 @@ def confusion_matrix(rows: DataFrame, flags: dict[str, Column], label: str = "is
     cells = []
     for name, flag in flags.items():
         f = F.coalesce(flag, F.lit(False))
-        cells += [F.count_if(~y & ~f).alias(f"{name}__tn"), F.count_if(~y & f).alias(f"{name}__fp"),
-                  F.count_if(y & ~f).alias(f"{name}__fn"), F.count_if(y & f).alias(f"{name}__tp")]
-    one = rows.agg(*cells)
-    parts = [one.select(F.lit(name).alias("flag_name"),
-                        *[F.col(f"{name}__{c}").alias(c) for c in ("tn", "fp", "fn", "tp")])
-             for name in flags]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cells.append(F.struct(F.lit(name).alias("flag_name"),
+                              F.count_if(~y & ~f).alias("tn"), F.count_if(~y & f).alias("fp"),
+                              F.count_if(y & ~f).alias("fn"), F.count_if(y & f).alias("tp")))
+    return rows.agg(F.array(*cells).alias("_cm")).select(F.inline("_cm"))
 
 
 def _ratio(a: Column, b: Column) -> Column:
@@ -66,13 +60,10 @@ def classification_report(cm: DataFrame) -> DataFrame:
         ("macro avg", m("p0", "p1"), m("r0", "r1"), m("f0", "f1_"), F.col("total")),
         ("weighted avg", w("p0", "p1"), w("r0", "r1"), w("f0", "f1_"), F.col("total")),
     ]
-    parts = [base.select("flag_name", F.lit(lab).alias("label"), p.alias("precision"),
-                         r.alias("recall"), f.alias("f1"), s.cast("long").alias("support"))
-             for lab, p, r, f, s in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = F.array(*[F.struct(F.lit(lab).alias("label"), p.alias("precision"), r.alias("recall"),
+                               f.alias("f1"), s.cast("long").alias("support"))
+                      for lab, p, r, f, s in rows])
+    return base.select("flag_name", F.inline(parts))
 
 
 def annual_cost_projection(rows: DataFrame, flag: str = "flag_xgb", annual_volume: int = ANNUAL_VOLUME,

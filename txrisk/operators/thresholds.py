@@ -65,32 +65,35 @@ def cost_curve(rows: DataFrame, segments=FULL_GRID, fp_cost: int = FP_COST,
     per_bucket = bucketed.groupBy("b").agg(
         F.count_if(~F.col("_fraud")).alias("n_legit"),
         F.count_if(F.col("_fraud")).alias("n_fraud"),
-        F.sum(F.when(F.col("_fraud"), F.col("_cost"))).alias("fraud_cost"),
-    )
-    buckets = spark.range(0, n + 1).select(F.col("id").cast("int").alias("b"))
-    # 161 rows at most: the running sums run in one small window.
-    filled = buckets.join(per_bucket, "b", "left").na.fill(0, ["n_legit", "n_fraud"])
-    upto = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = filled.select(
-        "b",
-        F.sum("n_legit").over(upto).alias("legit_upto"),
-        F.sum("n_fraud").over(upto).alias("fraud_upto"),
-        F.coalesce(F.sum("fraud_cost").over(upto), F.lit(0).cast("decimal(38,6)")).alias("cost_upto"),
-        F.sum("n_legit").over(Window.partitionBy()).alias("legit_total"),
-    )
-    g = threshold_grid(spark, segments)
-    return (
-        g.join(run, g.idx == run.b)
-        .select(
-            "idx",
-            "thr",
-            (F.lit(fp_cost) * (F.col("legit_total") - F.col("legit_upto")) + F.col("cost_upto"))
-            .cast("decimal(38,6)").alias("cost"),
-            (F.col("legit_total") - F.col("legit_upto")).cast("long").alias("fp"),
-            F.col("fraud_upto").cast("long").alias("fn"),
-        )
-        .orderBy("idx")
+        F.coalesce(F.sum(F.when(F.col("_fraud"), F.col("_cost"))), F.lit(0).cast("decimal(38,6)"))
+        .alias("fraud_cost"),
     )
+    # At most n + 1 bucket totals: packed into one row, keyed by bucket.
+    packed = per_bucket.agg(F.map_from_entries(F.collect_list(F.struct(
+        "b", F.struct("n_legit", "n_fraud", "fraud_cost")))).alias("m"))
+    zero = F.struct(F.lit(0).cast("long").alias("n_legit"), F.lit(0).cast("long").alias("n_fraud"),
+                    F.lit(0).cast("decimal(38,6)").alias("fraud_cost"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(n)),
+                        lambda i: F.coalesce(F.element_at(F.col("m"), i), zero))
+    legit_total = F.aggregate(F.col("_dense"), F.lit(0).cast("long"), lambda acc, x: acc + x["n_legit"])
+    thr = F.array(*[F.lit(v) for v in values])
+
+    def upto(i, field, start):
+        return F.aggregate(F.slice(F.col("_dense"), 1, i + 1), start, lambda acc, x: acc + x[field])
+
+    points = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.struct(
+        i.alias("idx"), F.element_at(thr, i + 1).alias("thr"),
+        upto(i, "n_legit", F.lit(0).cast("long")).alias("legit_upto"),
+        upto(i, "n_fraud", F.lit(0).cast("long")).alias("fraud_upto"),
+        upto(i, "fraud_cost", F.lit(0).cast("decimal(38,6)")).alias("cost_upto")))
+    curve = packed.select(dense.alias("_dense")).select(
+        legit_total.alias("legit_total"), F.inline(points))
+    fp = F.col("legit_total") - F.col("legit_upto")
+    return curve.select(
+        F.col("idx").cast("int"), "thr",
+        (F.lit(fp_cost) * fp + F.col("cost_upto")).cast("decimal(38,6)").alias("cost"),
+        fp.cast("long").alias("fp"), F.col("fraud_upto").cast("long").alias("fn"),
+    ).orderBy("idx")
 
 
 def best_threshold(curve: DataFrame) -> DataFrame:
