@@ -36,7 +36,13 @@ def class_weight_candidates(train: DataFrame, label: str = "is_fraud") -> DataFr
 def train_classifier(train: DataFrame, pos_weight: float, rounds: int = GBT_ROUNDS,
                      depth: int = GBT_DEPTH, step: float = GBT_STEP, seed: int = SEED,
                      label: str = "is_fraud") -> GBTClassificationModel:
-    """Fit boosted trees on ``features`` of the training rows, fraud rows weighted ``pos_weight``."""
+    """Fit boosted trees on ``features`` of the training rows, fraud rows weighted ``pos_weight``.
+
+    Raises ``ValueError`` when there are no training rows (for example when every delivered
+    batch was rejected).
+    """
+    if train.limit(1).count() == 0:
+        raise ValueError("no training rows: the warehouse holds no loaded transactions to fit on")
     data = train.select(
         model_vector().alias("vec"),
         F.col(label).cast("double").alias("label"),

@@ -106,7 +106,11 @@ def build_fact(rows: DataFrame, dim_geo: DataFrame, loaded_ids: DataFrame | None
     exact name; the area table is small) and derive columns."""
     firsts = first_deliveries(loadable_rows(rows))
     if loaded_ids is not None:
-        firsts = firsts.join(loaded_ids.select("transaction_id"), "transaction_id", "left_anti")
+        # Which new ids are loaded already: the new ids are the small side, so the loaded id
+        # column is probed (broadcast when small enough) rather than shuffled whole.
+        seen = loaded_ids.select("transaction_id").join(
+            firsts.select("transaction_id"), "transaction_id", "left_semi")
+        firsts = firsts.join(seen, "transaction_id", "left_anti")
     geo = dim_geo.select(F.col("geo_area_name").alias("geo_area"), "geo_area_id")
     extra = ("batch_id",) if keep_batch else ()
     return derive_fact_columns(firsts.join(geo, "geo_area", "inner"), extra).select(

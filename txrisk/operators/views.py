@@ -111,9 +111,14 @@ def newest_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def latest_model_score(fact: DataFrame, scores: DataFrame) -> DataFrame:
-    """Newest score of each loaded transaction that has one; unscored ones are absent."""
-    return newest_scores(scores).join(fact.select(*TXN_KEY), TXN_KEY, "left_semi")
+def latest_model_score(fact: DataFrame, scores: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Newest score of each loaded transaction that has one; unscored ones are absent.
+
+    ``latest`` may be a stored table of newest scores per key, saving the window over the
+    whole history.
+    """
+    latest = newest_scores(scores) if latest is None else latest.select(*TXN_KEY, *SCORE_COLUMNS)
+    return latest.join(fact.select(*TXN_KEY), TXN_KEY, "left_semi")
 
 
 EXPECTED_LOSS_COLUMNS = [
@@ -123,12 +128,13 @@ EXPECTED_LOSS_COLUMNS = [
 ]
 
 
-def scored_transactions(fact: DataFrame, scores: DataFrame) -> DataFrame:
+def scored_transactions(fact: DataFrame, scores: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Expected-loss rows plus the fraud label: the evaluation rows of the decision reports.
 
-    Joins the newest score per key to the fact once (both sides shuffle on the key once).
+    Joins the newest score per key to the fact once (both sides shuffle on the key once);
+    ``latest`` may be a stored table of newest scores per key.
     """
-    latest = newest_scores(scores)
+    latest = newest_scores(scores) if latest is None else latest.select(*TXN_KEY, *SCORE_COLUMNS)
     return fact.join(latest, TXN_KEY).select(
         *[c for c in EXPECTED_LOSS_COLUMNS if c != "expected_loss_aed" and c in fact.columns],
         "model_version", "scored_at", "risk_score",
@@ -137,9 +143,9 @@ def scored_transactions(fact: DataFrame, scores: DataFrame) -> DataFrame:
     ).select(*EXPECTED_LOSS_COLUMNS, "is_fraud")
 
 
-def expected_loss(fact: DataFrame, scores: DataFrame) -> DataFrame:
+def expected_loss(fact: DataFrame, scores: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Latest score times cost if fraud, with transaction context; reads the fact once."""
-    return scored_transactions(fact, scores).select(*EXPECTED_LOSS_COLUMNS)
+    return scored_transactions(fact, scores, latest).select(*EXPECTED_LOSS_COLUMNS)
 
 
 def queue_order() -> list[Column]:
@@ -252,10 +258,12 @@ SELECT transaction_date, {_rate_sql("count(*) FILTER (WHERE is_fraud)", "count(*
 FROM fact GROUP BY transaction_date ORDER BY transaction_date"""
 
 
-def high_value_review_list(fact: DataFrame, scores: DataFrame, review_cost: int = 200) -> DataFrame:
+def high_value_review_list(fact: DataFrame, scores: DataFrame, latest: DataFrame | None = None,
+                           review_cost: int = 200) -> DataFrame:
     """Payments at or above the high-value limit, which are reviewed by hand instead of by the
     model, with their latest score when one exists; largest amounts first."""
-    latest = newest_scores(scores).select(*TXN_KEY, "model_version", "risk_score")
+    latest = (newest_scores(scores) if latest is None else latest).select(
+        *TXN_KEY, "model_version", "risk_score")
     return (
         fact.where(F.col("flag_over_50k"))
         .join(latest, TXN_KEY, "left")

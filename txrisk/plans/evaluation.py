@@ -28,7 +28,7 @@ class EvaluationInputs(Inputs):
     @property
     def el(self) -> DataFrame:
         if not hasattr(self, "_el"):
-            self._el = views.scored_transactions(self.fact, self.scores)
+            self._el = views.scored_transactions(self.fact, self.scores, self.latest)
         return self._el
 
     @property

@@ -16,7 +16,7 @@ EXPORTS = ("investigation_queue", "daily_monitoring", "expected_loss")
 def export_report_folders(inp: Inputs, out_dir: str) -> DataFrame:
     """Write the queue, daily monitoring and expected loss as CSV folders with headers."""
     spark = inp.spark
-    el = checkpointed(views.expected_loss(inp.fact, inp.scores))
+    el = checkpointed(views.expected_loss(inp.fact, inp.scores, inp.latest))
     frames = {
         "investigation_queue": views.investigation_queue(el),
         "daily_monitoring": views.daily_monitoring(inp.fact),

@@ -24,8 +24,11 @@ _CURRENT: dict[tuple[str, str], Warehouse] = {}
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of ``folder``'s raw batches, loading any batch it has not seen yet.
 
-    Checked once per session and folder; later calls reuse the published state.
+    Checked once per session and folder; later calls reuse the published state.  The newest
+    stored score per transaction is materialized at the same time (date-partitioned), so
+    reports join to it instead of ranking the whole score history each time.
     """
+    from txrisk.operators.views import newest_scores
     from txrisk.plans.loading_jobs import load_new_batches
 
     root = work_root(spark)
@@ -36,6 +39,8 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
         load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
                          read_table(spark, folder, "geo_area_dim"),
                          read_table(spark, folder, "card_customers"))
+        latest = wh.stage("latest_scores", newest_scores(read_table(spark, folder, "score_history")))
+        wh.publish(tables={"latest_scores": latest})
         _CURRENT[key] = wh
     return _CURRENT[key]
 
@@ -88,3 +93,8 @@ class Inputs:
     @cached_property
     def scores(self) -> DataFrame:
         return self.table("score_history")
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        """Newest stored score per transaction key."""
+        return self.warehouse.read("latest_scores")

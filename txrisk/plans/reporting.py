@@ -37,13 +37,13 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 def latest_model_score(spark: SparkSession, folder: str) -> DataFrame:
     """Newest score of each scored, loaded transaction."""
     inp = Inputs(spark, folder)
-    return views.latest_model_score(inp.fact, inp.scores)
+    return views.latest_model_score(inp.fact, inp.scores, inp.latest)
 
 
 def expected_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Latest risk score times cost if fraud, per scored transaction."""
     inp = Inputs(spark, folder)
-    return views.expected_loss(inp.fact, inp.scores)
+    return views.expected_loss(inp.fact, inp.scores, inp.latest)
 
 
 def investigation_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +64,9 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
         "v_fraud_rate_by_controls": views.fraud_rate_by_controls(inp.fact),
         "v_daily_monitoring": views.daily_monitoring(inp.fact),
         "v_customer_risk_profile": views.customer_risk_profile(inp.fact, inp.dim_customer),
-        "v_latest_model_score": views.latest_model_score(inp.fact, inp.scores),
-        "v_expected_loss": views.expected_loss(inp.fact, inp.scores),
-        "v_investigation_queue": views.investigation_queue(views.expected_loss(inp.fact, inp.scores)),
+        "v_latest_model_score": views.latest_model_score(inp.fact, inp.scores, inp.latest),
+        "v_expected_loss": views.expected_loss(inp.fact, inp.scores, inp.latest),
+        "v_investigation_queue": views.investigation_queue(views.expected_loss(inp.fact, inp.scores, inp.latest)),
         "v_scoring_bridge": inp.fact.select("transaction_id", "transaction_date", "time_seconds",
                                             "customer_id", "amount", "transaction_type", "geo_area_id"),
     }
@@ -78,7 +78,7 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
 def high_value_review_list(spark: SparkSession, folder: str) -> DataFrame:
     """High-value payments for manual review, with their latest score."""
     inp = Inputs(spark, folder)
-    return views.high_value_review_list(inp.fact, inp.scores)
+    return views.high_value_review_list(inp.fact, inp.scores, inp.latest)
 
 
 def model_version_monitoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "dim_customer": (schemas.DIM_CUSTOMER, None),
     "fact_transactions": (schemas.FACT, "transaction_date"),
     "model_scores": (schemas.MODEL_SCORES, "transaction_date"),
+    "latest_scores": (schemas.MODEL_SCORES, "transaction_date"),
     "anomaly_scores": (schemas.ANOMALY_SCORES, "transaction_date"),
     "alerts": (schemas.ALERTS, "transaction_date"),
     "batch_report": (T.StructType([
