@@ -36,3 +36,24 @@ def test_purge_cascades(spark, sf001):
     out = {r.table_name: r for r in sink_jobs.purge_transactions_by_date(spark, sf001).collect()}
     assert set(out) == {"fact_transactions", "model_scores", "anomaly_scores", "alerts"}
     assert all(r.n_deleted >= 0 and r.n_remaining >= 0 for r in out.values())
+
+
+def test_newest_table_follows_appends(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from txrisk.operators import views
+    from txrisk.plans.loading_jobs import warehouse_from_inputs
+    from txrisk.plans.sink_jobs import append_scores
+
+    wh = warehouse_from_inputs(spark, sf001)
+    fact = wh.read("fact_transactions").select("transaction_id", "transaction_date")
+    some = fact.where(F.pmod("transaction_id", F.lit(2)) == 0).withColumn("risk_score", F.lit(0.5))
+    append_scores(wh, some, "test_v1", 0.3, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    cols = ["transaction_id", "transaction_date", "model_version", "scored_at", "risk_score",
+            "threshold_used", "flag_xgb"]
+    stored = wh.read("latest_scores").select(*cols)
+    ranked = views.newest_scores(wh.read("model_scores")).select(*cols)
+    assert stored.count() == ranked.count()
+    assert stored.exceptAll(ranked).count() == 0 and ranked.exceptAll(stored).count() == 0

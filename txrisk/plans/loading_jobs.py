@@ -84,6 +84,6 @@ def warehouse_from_inputs(spark: SparkSession, folder: str, job: str = "warehous
     load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
                      read_table(spark, folder, "geo_area_dim"),
                      read_table(spark, folder, "card_customers"))
-    scores = wh.stage("model_scores", read_table(spark, folder, "score_history"))
-    wh.publish(appends={"model_scores": scores})
+    from txrisk.plans.score_tables import append_score_rows
+    append_score_rows(wh, read_table(spark, folder, "score_history"))
     return wh

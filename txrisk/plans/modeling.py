@@ -231,8 +231,8 @@ def retrain_and_redeploy(spark: SparkSession, folder: str, new_version: str = "x
     bundle, _ = train_bundle(inp, new_version, out)
     wh = warehouse_from_inputs(spark, folder)
     appended = score_batch_job(wh, bundle, inp.source_rows, new_version, bundle.threshold, now_utc())
-    queue = views.investigation_queue(views.expected_loss(wh.read("fact_transactions"),
-                                                          wh.read("model_scores")))
+    queue = views.investigation_queue(views.expected_loss(
+        wh.read("fact_transactions"), wh.read("model_scores"), wh.read("latest_scores")))
     queue.write.parquet(f"{out}/investigation_queue")
     counts = appended.agg(F.count(F.lit(1)).alias("n_scored"), F.count_if("flag_xgb").alias("n_flagged"))
     q = spark.read.parquet(f"{out}/investigation_queue").agg(F.count(F.lit(1)).alias("queue_size"))

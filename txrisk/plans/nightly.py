@@ -34,5 +34,6 @@ def nightly_refresh(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame, stored
         rows = feature_source_rows(raw.where(F.col("batch_id").isin(new_batches))).join(
             added, TXN_KEY, "left_semi")
         score_batch_job(wh, bundle, rows, model_version, threshold, now)
-    el = views.expected_loss(wh.read("fact_transactions"), wh.read("model_scores"))
+    el = views.expected_loss(wh.read("fact_transactions"), wh.read("model_scores"),
+                             wh.read("latest_scores"))
     return views.investigation_queue(el).select(*QUEUE_COLUMNS)

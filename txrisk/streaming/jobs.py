@@ -14,6 +14,7 @@ from txrisk.functions.columns import avg_from_totals
 from txrisk.operators import views
 from txrisk.plans.loading_jobs import load_new_batches
 from txrisk.plans.modeling import feature_source_rows, score_with_bundle
+from txrisk.plans.score_tables import append_score_rows
 from txrisk.plans.sink_jobs import store_alerts
 from txrisk.operators import sinks
 from txrisk.schemas import TXN_KEY
@@ -89,14 +90,14 @@ def score_new_transactions(bundle: Bundle, model_version: str, threshold: float)
         keyed = score_with_bundle(rows, bundle)
         now = dt.datetime.now(dt.timezone.utc)
         stamped = sinks.only_if_valid(sinks.stamp_scores(keyed, model_version, threshold, now), keyed)
-        seg = wh.stage("model_scores", stamped)
-        wh.publish(appends={"model_scores": seg}, meta={f"scored:{model_version}": processed})
+        append_score_rows(wh, stamped, meta={f"scored:{model_version}": processed})
     return hook
 
 
 def rebuild_queue(wh: Warehouse, batch: DataFrame | None = None, epoch: int | None = None) -> None:
     """Recompute the top-500 expected-loss queue from the current fact and score history."""
-    el = views.expected_loss(wh.read("fact_transactions"), wh.read("model_scores"))
+    el = views.expected_loss(wh.read("fact_transactions"), wh.read("model_scores"),
+                             wh.read("latest_scores"))
     q = views.investigation_queue(el).select(
         "queue_rank", "transaction_id", "transaction_date", "risk_score", "expected_loss_aed",
         "model_version", "scored_at")
@@ -171,8 +172,7 @@ def run_score_append_stream(spark: SparkSession, source: str, wh_root: str, chec
         wh = Warehouse(spark, wh_root)
         done = set(wh.state(refresh=True)["meta"].get("score_epochs", []))
         if epoch not in done:
-            seg = wh.stage("model_scores", df)
-            wh.publish(appends={"model_scores": seg}, meta={"score_epochs": sorted(done | {epoch})})
+            append_score_rows(wh, df, meta={"score_epochs": sorted(done | {epoch})})
         for hook in hooks:
             wh.state(refresh=True)
             hook(wh)
