@@ -162,3 +162,21 @@ def test_rerun_and_restart_load_nothing_twice(spark, tmp_path):
     report = load_new_batches(wh, raw, geo(spark), customers(spark))
     assert sorted(r.transaction_id for r in wh.read("fact_transactions").collect()) == [1, 2, 3]
     assert {r.batch_id: r.n_loaded for r in report.collect()} == {1: 1, 2: 1, 3: 1}
+
+
+def test_anomaly_rows_validation(spark):
+    fact = fact_of(spark, [raw_row(1, 1), raw_row(2, 1), raw_row(3, 1)])
+    d = dt.date(2025, 1, 1)
+    t = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    now = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([
+        (1, d, "m1", t, 0.5, True, False), (1, d, "m1", t, 0.5, True, False),   # exact repeat
+        (2, d, "m1", t, 0.1, False, False), (2, d, "m1", t, 0.2, False, False),  # clashing key
+        (3, d, "m1", None, None, None, None),                                    # defaults
+        (9, d, "m1", t, 0.3, False, True),                                       # unknown
+    ], schemas.ANOMALY_SCORES)
+    stored, quarantined = sinks.validate_anomaly_rows(rows, fact, now)
+    got = {(r.transaction_id, r.scored_at, r.iforest_score) for r in stored.collect()}
+    assert got == {(1, t.replace(tzinfo=None), 0.5), (3, now.replace(tzinfo=None), None)}
+    reasons = sorted(r.reason for r in quarantined.collect())
+    assert reasons == ["key_clash", "key_clash", "unknown_transaction"]

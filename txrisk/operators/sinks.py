@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.schemas import TXN_KEY
@@ -16,29 +16,31 @@ from txrisk.schemas import TXN_KEY
 NATURAL_KEY = ["time_seconds", "customer_id", "amount"]
 
 
-def _quarantine(df: DataFrame, source: str, reason: Column | str) -> DataFrame:
-    r = F.lit(reason) if isinstance(reason, str) else reason
-    return df.select(F.lit(source).alias("source"), r.alias("reason"),
-                     F.to_json(F.struct(*df.columns)).alias("row"))
-
-
 def validate_anomaly_rows(rows: DataFrame, fact: DataFrame, now: dt.datetime
                           ) -> tuple[DataFrame, DataFrame]:
     """Detector output ready to store, and the rows quarantined.
 
     A null ``scored_at`` becomes ``now``.  Rows of unknown transactions are quarantined; exact
     repeats are stored once; distinct rows sharing a key after filling are all quarantined.
+    One grouping by the stored key collects each key's distinct variants (a handful at most)
+    and decides both the repeat and the clash rule in a single shuffle.
     """
-    filled = rows.withColumn("scored_at", F.coalesce(F.col("scored_at"), F.lit(now)))
-    keys = fact.select(*TXN_KEY)
-    known = filled.join(keys, TXN_KEY, "left_semi").distinct()
-    unknown = filled.join(keys, TXN_KEY, "left_anti")
     key4 = TXN_KEY + ["model_version", "scored_at"]
-    clashing = known.groupBy(*key4).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    stored = known.join(clashing, key4, "left_anti")
-    clashed = known.join(clashing, key4, "left_semi")
-    quarantined = _quarantine(unknown, "anomaly_rows", "unknown_transaction").unionByName(
-        _quarantine(clashed, "anomaly_rows", "key_clash"))
+    values = ["iforest_score", "iforest_flag", "lof_flag"]
+    filled = rows.withColumn("scored_at", F.coalesce(F.col("scored_at"), F.lit(now)))
+    keys = fact.select(*TXN_KEY).withColumn("_known", F.lit(True))
+    grouped = filled.groupBy(*key4).agg(F.collect_set(F.struct(*values)).alias("_v"))
+    checked = grouped.join(keys, TXN_KEY, "left")
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_transaction"))
+              .when(F.size("_v") > 1, F.lit("key_clash")))
+    checked = checked.withColumn("_reason", reason)
+    stored = checked.where(F.col("_reason").isNull()).select(
+        *key4, F.col("_v")[0].alias("_one")).select(*key4, *[F.col(f"_one.{c}").alias(c) for c in values])
+    bad = checked.where(F.col("_reason").isNotNull()).select(
+        *key4, "_reason", F.explode("_v").alias("_one"))
+    quarantined = bad.select(
+        F.lit("anomaly_rows").alias("source"), F.col("_reason").alias("reason"),
+        F.to_json(F.struct(*key4, *[F.col(f"_one.{c}").alias(c) for c in values])).alias("row"))
     return stored.select("transaction_id", "transaction_date", "model_version", "scored_at",
                          "iforest_score", "iforest_flag", "lof_flag"), quarantined
 
