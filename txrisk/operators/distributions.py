@@ -46,7 +46,10 @@ def histogram(rows: DataFrame, value: str, bins: int, group: str | None = None)
     """
     gkeys = [group] if group else []
     clean = rows.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    rng = clean.groupBy(*gkeys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
+    ranges = clean.groupBy(*gkeys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
+    # One row per group: computed once and reused as a small table, so the rows are read
+    # twice in all (range, then counts) instead of once per use of the range.
+    rng = rows.sparkSession.createDataFrame(ranges.collect(), ranges.schema)
     rng = rng.select(
         *gkeys,
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
