@@ -88,3 +88,22 @@ def test_class_weight_candidates(spark):
     df = spark.createDataFrame([(False,)] * 90 + [(True,)] * 10, "is_fraud boolean")
     rows = classifier.class_weight_candidates(df).collect()
     assert [r.pos_weight for r in rows] == [9.0, 4.5, 2.25, 1.125, 0.5625, 10.0]
+
+
+def test_training_job_laws(spark):
+    import os
+
+    from txrisk.plans import modeling
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    summary = modeling.train_fraud_classifier(spark, folder).first()
+    assert summary.operational_thr <= summary.best_thr
+    board = modeling.select_class_weight(spark, folder).collect()
+    assert len(board) == 6 and sum(r.chosen for r in board) == 1
+    assert board[5].pos_weight == 10.0
+    test_rows = modeling.stratified_split(spark, folder).where("split = 'test'").count()
+    assert summary.tn + summary.fp + summary.fn + summary.tp == test_rows
+    same = modeling.save_and_load_model_bundle(spark, folder)
+    assert same.where(~F.col("same")).count() == 0 and same.count() > 0
+    scores = modeling.score_transactions(spark, folder)
+    assert scores.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
