@@ -99,3 +99,23 @@ def test_full_grid_shape():
     g = thresholds.grid_values()
     assert len(g) == 160 and len(set(g)) == 158
     assert round(g[9], 4) == 0.1621 and round(g[10], 4) == 0.1790
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from txrisk.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(9)
+    vals = np.round(rng.random(1001), 2)          # many ties
+    groups = rng.integers(0, 3, 1001)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)] + [(1, float("nan")), (2, None)],
+                               "g int, v double")
+    probs = [0.0, 0.01, 0.5, 0.99, 0.995, 1.0]
+    got = {(r.g, r.p): (r.n, r.quantile) for r in exact_quantiles(df, "v", probs, group="g").collect()}
+    for g in range(3):
+        x = vals[groups == g]
+        for p in probs:
+            n, q = got[(g, p)]
+            assert n == len(x)
+            assert q == pytest.approx(float(np.percentile(x, 100 * p)), abs=1e-12)
