@@ -145,17 +145,22 @@ def deployed_dir(spark: SparkSession, folder: str) -> str:
 
 def deployed_training(spark: SparkSession, folder: str) -> str:
     """Folder of the training job's output for ``folder``'s warehouse (bundle, leaderboard,
-    validation cost curve, summary); the job runs once and later jobs reuse its output."""
-    path = deployed_dir(spark, folder)
+    validation cost curve, summary); the job runs once and later jobs reuse its output.
+
+    Training writes into a fresh folder and publishes a one-row pointer last, so a training
+    run that stopped part way is simply run again.
+    """
+    pointer = f"{deployed_dir(spark, folder)}/current"
     try:
-        spark.read.parquet(f"{path}/summary").first()
-        return path
+        return spark.read.parquet(pointer).first()["path"]
     except Exception as err:   # not trained yet for these inputs
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    _, summary = train_bundle(ModelInputs(spark, folder), DEPLOYED_MODEL_VERSION, path)
-    summary.write.parquet(f"{path}/summary")
-    return path
+    out = new_run_dir(spark, "training")
+    _, summary = train_bundle(ModelInputs(spark, folder), DEPLOYED_MODEL_VERSION, out)
+    summary.write.parquet(f"{out}/summary")
+    spark.createDataFrame([(out,)], "path string").coalesce(1).write.parquet(pointer)
+    return out
 
 
 def train_fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
