@@ -195,10 +195,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     list of all spans, disguised ones included."""
     docs = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     plain = F.filter("spans", lambda s: s["plain"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return docs.select(
         "doc_id",
-        *(F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        *(count(k).alias(f"n_{k}") for k in KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
