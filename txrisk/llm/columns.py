@@ -20,6 +20,18 @@ BASE = 0x5851F42D4C957F2D
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[:128] = [ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(128)]
+
+
+def folded(data: np.ndarray, digits: bool) -> np.ndarray:
+    """UTF-8 bytes with Latin letters in lower case, and a blank for other ASCII characters but
+    ``digits``, if these are to stay."""
+    data = np.where((data >= 48) & (data < 58), data, FOLD[data]) if digits else FOLD[data]
+    tail = data[1:]
+    tail[(data[:-1] == 0xC3) & (tail >= 0x80) & (tail <= 0x9E)] |= 0x20
+    return data
+
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose texts hold at most ``most`` bytes; a longer text gets its own."""

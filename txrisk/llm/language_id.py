@@ -26,8 +26,6 @@ from txrisk.llm import columns
 BUCKET_BITS = 17
 SIZES = (2, 3, 4)
 UNKNOWN = "und"
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[:128] = [ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(128)]
 
 
 @dataclass
@@ -44,10 +42,7 @@ def subwords(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Buckets (0: no subword) of the subwords that start at each byte, one row per size, and
     where each text begins in them.  Letters are compared in lower case; digits, punctuation and
     white space separate words."""
-    text = np.insert(FOLD[data], bounds, 32)
-    text = np.concatenate([text, np.full(max(SIZES), 32, np.uint8)])
-    latin = text[:-1] == 0xC3
-    text[1:][latin & (text[1:] >= 0x80) & (text[1:] <= 0x9E)] |= 0x20
+    text = np.concatenate([np.insert(columns.folded(data, digits=False), bounds, 32), np.full(max(SIZES), 32, np.uint8)])
     blank, n = text == 32, len(data) + len(bounds)
     code, rows = text[:n].astype(np.uint32), []
     inner = np.zeros(n, bool)
