@@ -34,38 +34,38 @@ BLOCK = 1000
 TOKEN_CHUNK = 8192
 
 
-def token_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct n-gram hashes of all texts, one after another, and the n+1 bounds.  A text
-    of one to four words has its whole word sequence as its only n-gram."""
+def token_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Sorted distinct n-gram hashes of each text.  A text of one to four words has its whole word
+    sequence as its only n-gram."""
     words, bounds = repeats.symbols(texts, words=True)
-    sums, size = columns.running(words), np.diff(bounds)
-    each = np.where(size > 0, np.maximum(size - WORDS + 1, 1), 0)
-    starts = repeats.each_window(bounds[:-1], each)
-    row = np.repeat(np.arange(len(size)), each)
-    grams = columns.span_hashes(sums, starts, np.minimum(starts + WORDS, bounds[1:][row]))
-    order = np.lexsort((grams, row))
-    row, grams = row[order], grams[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (row[1:] != row[:-1])
-    return grams[new], np.concatenate([[0], np.cumsum(np.bincount(row[new], minlength=len(size)))])
+    sums = columns.running(words)
+    grams = columns.window_hashes(sums, WORDS)
+    sets = [np.unique(grams[a : b - WORDS + 1]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < WORDS))
+    for row, only in zip(short.tolist(), columns.span_hashes(sums, bounds[short], bounds[short + 1]), strict=True):
+        sets[row] = np.array([only])
+    return sets
 
 
 def chosen_paths(grams: np.ndarray, similarity: float) -> list[dict]:
     """The nodes that a set reaches: one entry per path of up to ``LEVELS`` choices in each tree.
     Where a set chooses nothing, the path ends."""
     limit = np.uint64(min(2**64 - 1, int(2**64 / (similarity * len(grams)))))
-    paths = [(np.uint64(tree + 1),) for tree in range(TREES)]
-    done = []
-    for _ in range(LEVELS):
-        wider = []
-        for path in paths:
-            drawn = columns.mixed(grams ^ columns.mixed(path[-1:] * np.ones(1, np.uint64)))
-            chosen = drawn[drawn <= limit]
-            wider += [(*path, node) for node in chosen]
-            if not len(chosen) and len(path) > 1:
-                done.append(path)
-        paths = wider
-    return [{f"n{i}": int(n.view(np.int64)) for i, n in enumerate(p[1:], 1)} for p in [*done, *paths]]
+    nodes, above, paths = columns.mixed(np.arange(1, TREES + 1, dtype=np.uint64)), [{} for _ in range(TREES)], []
+    for level in range(1, LEVELS + 1):
+        drawn = columns.mixed(grams[None, :] ^ nodes[:, None])
+        parent, gram = np.nonzero(drawn <= limit)
+        chosen = drawn[parent, gram]
+        ended = np.bincount(parent, minlength=len(nodes)) == 0
+        paths += [above[i] for i in np.flatnonzero(ended) if above[i]]
+        above = [above[i] | {f"n{level}": n} for i, n in zip(parent.tolist(), chosen.view(np.int64).tolist(), strict=True)]
+        nodes = columns.mixed(chosen)
+    return paths + above
+
+
+def joined(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All sets in one array, and the n+1 bounds between them."""
+    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.cumsum([0, *map(len, sets)])
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
@@ -158,9 +158,9 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         kind = pa.list_(pa.struct([(f"n{i}", pa.int64()) for i in range(1, LEVELS + 1)]))
         for batch in batches:
             for part in columns.slices(batch):
-                grams, bounds = token_sets(part.column("text"))
-                sets = [grams[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                keys = columns.span_hashes(columns.running(grams), bounds[:-1], bounds[1:]).view(np.int64)
+                sets, bounds = joined(token_sets(part.column("text")))
+                keys = columns.span_hashes(columns.running(sets), bounds[:-1], bounds[1:]).view(np.int64)
+                sets = np.split(sets, bounds[1:-1])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("doc"), part.column("tag"), pa.array(keys, mask=np.diff(bounds) == 0),
                      pa.array([chosen_paths(s, similarity) if len(s) else [] for s in sets], kind)],
@@ -212,7 +212,7 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in columns.slices(batch):
-                grams, bounds = token_sets(part.column("text"))
+                grams, bounds = joined(token_sets(part.column("text")))
                 yield part.drop_columns(["text"]).append_column("grams", columns.strings(grams.view(np.uint8), bounds * 8).cast(pa.binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

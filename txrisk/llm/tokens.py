@@ -17,7 +17,9 @@ BYTE_LEVEL = re.compile(r"[ \n]+(?![^ \n])|[ \n]?[^ \n]+").findall
 WORD_LEVEL = str.split
 #: White space and control characters on which the splitters and the tokenizer may disagree.
 UNUSUAL = r"[\x00-\x09\x0B-\x1F\x85\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-MOST_WORDS = 400_000
+MOST_WORDS = 1_500_000
+#: New words are encoded many at a time, with this special token between them.
+BETWEEN, TOGETHER = "<|endoftext|>", 2000
 
 
 class _Index(dict):
@@ -50,8 +52,9 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
+        self.between = self.tokenizer.token_to_id(BETWEEN)
         self.split = split
         self._clear()
 
@@ -60,12 +63,21 @@ class TextEncoder:
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self) -> None:
-        new = [e.ids for e in self.tokenizer.encode_batch(self.index.new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        flat = np.fromiter((i for ids in new for i in ids), np.uint32, int(sizes.sum()))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, flat])
+        new = self.index.new
+        alone = [i for i, w in enumerate(new) if "<|" in w or len(w) > 1000]
+        apart = self.plain.encode_batch([new[i] for i in alone], add_special_tokens=False)
+        for i in alone:
+            new[i] = ""
+        joined = [BETWEEN.join([*new[i : i + TOGETHER], ""]) for i in range(0, len(new), TOGETHER)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.between)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        sizes = ends - starts
+        for i, encoding in zip(alone, apart, strict=True):
+            starts[i], sizes[i] = len(ids), len(encoding.ids)
+            ids = np.concatenate([ids, np.array(encoding.ids, np.uint32)])
+        self.starts, self.sizes = np.concatenate([self.starts, len(self.ids) + starts]), np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
         self.index.new = []
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
