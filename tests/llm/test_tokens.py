@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from txrisk.llm import packing, token_shards, tokens
 
 FILES = {"byte_bpe_50k.json": tokens.BYTE_LEVEL, "word_bpe_49k.json": tokens.WORD_LEVEL}
 # Invented texts with white space of many kinds.
-ODD = [None, "", " ", "a", "a  b \n\n c\n d ", "x\t\n y　z", "Ärger's  <|endoftext|> 12\r\n", "é ́e", "\x1c a\x1cb \n", "Don't\n\tstop" * 50]
+ODD = [None, "", " ", "a", "a  b \n\n c\n d ", "x\t\n y　z", "Ärger's  <|endoftext|> 12\r\n", "é ́e", "\x1c a\x1cb \n", "Don't\n\tstop" * 50, "Größe, Élan. ÀÿØÞ ß, ÷x × Über"]
 
 
 @cache
@@ -52,6 +53,13 @@ def test_grammar_round_trip(ids, at):
         assert token_shards.read_stretch(block, at, at + 7).tolist() == ids[at : at + 7].tolist()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_real_words(name, sf001):
+    docs = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].combine_chunks()
+    ids, bounds = tokens.encoder(tokens.tokenizer_file(name), FILES[name]).encode(docs, 2)
+    assert ids.tolist() == [i for row in plain(name, docs.to_pylist(), 2) for i in row] and len(bounds) == len(docs) + 1
+
+
 def test_shards_round_trip(spark, make_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_shards, "BLOCK_TOKENS", 300)
     rnd = random.Random(3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,20 @@ WORD_LEVEL = str.split
 #: White space and control characters on which the splitters and the tokenizer may disagree.
 UNUSUAL = r"[\x00-\x09\x0B-\x1F\x85\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 MOST_WORDS = 1_500_000
-#: New words are encoded many at a time, with this special token between them.
-BETWEEN, TOGETHER = "<|endoftext|>", 2000
+#: Most words are Latin letters and perhaps a stop, which both kinds of tokenizer separate.
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+SIMPLE = re.compile(f"( ?)([{LATIN}]+)([.,]?)").fullmatch
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell letters beyond ASCII: each UTF-8 byte as the character of
+    that number, or from 256 on if it has no visible one."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    spelled = {b: chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256)}
+    return {c: "".join(spelled[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)} | {32: spelled[32]}
+
+
+SPELLING = byte_letters()
 
 
 class _Index(dict):
@@ -52,9 +65,9 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
-        self.between = self.tokenizer.token_to_id(BETWEEN)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.split = split
         self._clear()
 
@@ -62,22 +75,22 @@ class TextEncoder:
         self.index, self.ids = _Index(), np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _simple(self, blank: str, letters: str, stop: str) -> list[int]:
+        """Ids of a simple word from the tokenizer's model, past its text normalisation."""
+        letters = letters.lower() if self.split is WORD_LEVEL else blank + letters
+        ids = [t.id for t in self.model.tokenize(letters.translate(SPELLING))]
+        return [*ids, *(t.id for t in self.model.tokenize(stop))] if stop else ids
+
     def _learn(self) -> None:
-        new = self.index.new
-        alone = [i for i, w in enumerate(new) if "<|" in w or len(w) > 1000]
-        apart = self.plain.encode_batch([new[i] for i in alone], add_special_tokens=False)
-        for i in alone:
-            new[i] = ""
-        joined = [BETWEEN.join([*new[i : i + TOGETHER], ""]) for i in range(0, len(new), TOGETHER)]
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(joined, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == self.between)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        sizes = ends - starts
-        for i, encoding in zip(alone, apart, strict=True):
-            starts[i], sizes[i] = len(ids), len(encoding.ids)
-            ids = np.concatenate([ids, np.array(encoding.ids, np.uint32)])
-        self.starts, self.sizes = np.concatenate([self.starts, len(self.ids) + starts]), np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids])
+        found = [self._simple(*m.groups()) if (m := SIMPLE(w)) else None for w in self.index.new]
+        other = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(other, self.tokenizer.encode_batch([self.index.new[i] for i in other], add_special_tokens=False), strict=True):
+            found[i] = e.ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, flat])
         self.index.new = []
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
