@@ -69,4 +69,6 @@ def test_empty_table_and_repeated_rows(make_docs):
     assert ngram_join.similar_groups(make_docs([])).collect() == []
     rows = [(5, "a b c d e f g"), (5, "a b c d e f g"), (None, "a b c d e f g"), (6, "x")]
     got = ngram_join.similar_groups(make_docs(rows)).collect()
-    assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in got) == [(0, 5, 0), (5, 5, 0), (5, 5, 0), (6, 6, 0)]
+    assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in got) == [(0, None, 0), (5, None, 0), (5, None, 0), (6, 6, 0)]
+    docs = make_docs([*rows[:2], (7, "a b c d e f g"), (8, None), (8, None), (9, None)]).selectExpr("*", "'own' as tag")
+    assert sorted(ngram_join.keep_one_per_group(docs).select("doc_id", "tag").collect()) == [(5, "own"), (8, "own"), (9, "own")]

@@ -160,6 +160,11 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str | Column]) ->
     return kept.mapInArrow(score, f"__row {kind}, lang_pred string, score double, accepted boolean").select("__row.*", "lang_pred", "score", "accepted")
 
 
+def keep_recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows and columns of ``docs`` whose prediction is accepted."""
+    return predict(docs, model, [F.struct("*").alias("row")]).where("accepted").select("row.*")
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """The third of all documents that is kept from learning: crc32 of the id as text, modulo 3, is 1."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1, F.lit(False))

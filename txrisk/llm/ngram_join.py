@@ -144,15 +144,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         now = new
 
 
-def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The near-duplicate class and the number of links of every document.
-
-    Returns ``doc_id``, ``class_id`` (smallest id in its class: all documents that a chain of links
-    or equal n-gram sets connects) and ``n_links`` (other n-gram sets with at least ``similarity``).
-    A null, empty or blank text is a class of its own.  Repeated rows and ids are texts like any
-    other.  Other input columns are ignored.
-    """
-    docs = repeats.keyed(docs)
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id``, its key (``doc``, ``tag``), the smallest key in its class, and ``n_links``."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(f"n{i}", pa.int64()) for i in range(1, LEVELS + 1)]))
@@ -243,14 +236,37 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     )
     roots = smallest_connected(found.select(F.col("set").alias("a"), F.col("near").alias("b")))
     counts = found.groupBy("set").agg(F.sum("n").alias("n_links"))
-    classed = walked.select("doc_id", "set").join(counts, "set", "left").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    classed = walked.select("doc_id", "doc", "tag", "set").join(counts, "set", "left").join(roots.withColumnRenamed("node", "set"), "set", "left")
     classed = classed.withColumn("root", F.coalesce("root", "set"))
-    first = classed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
+    first = classed.where("root is not null").groupBy("root").agg(F.min(F.struct("doc", "tag")).alias("first"))
     return classed.join(first, "root", "left").select(
-        "doc_id", F.coalesce("first", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "doc", "tag", F.coalesce("first", F.struct("doc", "tag")).alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
+def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The near-duplicate class and the number of links of every document.
+
+    Returns ``doc_id``, ``class_id`` (smallest id in its class: all documents that a chain of links
+    or equal n-gram sets connects; null ids come first) and ``n_links`` (other n-gram sets with at
+    least ``similarity``).  A null, empty or blank text is a class of its own.  Repeated rows and
+    ids are texts like any other.  Other input columns are ignored.
+    """
+    first = F.when(F.col("first.doc") > -(2**63), F.col("first.doc"))
+    return _classes(repeats.keyed(docs), similarity).select("doc_id", first.alias("class_id"), "n_links")
+
+
+def keep_one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each class of ``similar_groups``, that with the smallest id.
+
+    Of exact repeats of a row, one stays.
+    """
+    names = docs.columns
+    keys = _classes(repeats.keyed(docs), similarity).where("first.doc = doc and first.tag = tag").select("doc", "tag").distinct()
+    rows = docs.select(F.struct("*").alias("row"), repeats.doc_key().alias("doc"), repeats.text_tag().alias("tag"))
+    return rows.join(keys, ["doc", "tag"], "left_semi").dropDuplicates(["doc", "tag"]).select(*(F.col(f"row.`{c}`") for c in names))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm import columns
@@ -36,13 +36,23 @@ SHIFT = 32
 LOW = (1 << SHIFT) - 1
 
 
+def doc_key(id_column: str = "doc_id") -> Column:
+    """The id for ordering and joining: null ids first."""
+    return F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
+
+
+def text_tag(text_column: str = "text") -> Column:
+    """A 31-bit checksum that tells apart rows with one id and different texts."""
+    return F.coalesce(F.crc32(F.col(text_column).cast("binary")), F.lit(0)) % (1 << 31)
+
+
 def keyed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, the text and the internal key (doc, tag) of each document; other columns go."""
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).alias("text"),
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("doc"),
-        (F.coalesce(F.crc32(F.col(text_column).cast("binary")), F.lit(0)) % (1 << 31)).alias("tag"),
+        doc_key(id_column).alias("doc"),
+        text_tag(text_column).alias("tag"),
     )
 
 
