@@ -32,7 +32,7 @@ from txrisk.session import new_run_dir
 BLOCK_TOKENS = 1 << 20
 FIRST_RULE = 1 << 24
 LEAST_COUNT = 24
-LEAST_GAIN = 0.01
+LEAST_GAIN = 0.03
 NULL_ID = -(2**63)
 BLOCK = pa.schema(
     [("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64())]

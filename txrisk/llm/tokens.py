@@ -11,9 +11,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Splits where byte-level BPE splits too, whatever stands around: before a single blank or line
-#: break that follows other text.
-BYTE_LEVEL = re.compile(r"[ \n]+(?![^ \n])|[ \n]?[^ \n]+").findall
+CHUNK = re.compile(r"[ \n]+(?![^ \n])|[ \n]?[^ \n]+").findall
+
+
+def BYTE_LEVEL(text: str) -> list[str]:
+    """Splits where byte-level BPE splits too, whatever stands around: before a single blank or
+    line break that follows other text.
+
+    The blank that begins a chunk is left out, and a chunk that begins with neither blank nor line
+    break is marked by a carriage return.
+    """
+    if "  " in text or "\n " in text or " \n" in text or "\n\n" in text:
+        return [c[1:] if c[0] == " " and c[1:2] != "\n" else c if c[0] == "\n" else "\r" + c for c in CHUNK(text)]
+    if not text:
+        return []
+    chunks = text.replace("\n", " \n").split(" ")
+    if chunks[0]:
+        chunks[0] = "\r" + chunks[0]
+        return chunks
+    return chunks[1:]
+
+
 #: For vocabularies that drop white space.
 WORD_LEVEL = str.split
 #: White space and control characters on which the splitters and the tokenizer may disagree.
@@ -21,7 +39,7 @@ UNUSUAL = r"[\x00-\x09\x0B-\x1F\x85\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{202
 MOST_WORDS = 1_500_000
 #: Most words are Latin letters and perhaps a stop, which both kinds of tokenizer separate.
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-SIMPLE = re.compile(f"( ?)([{LATIN}]+)([.,]?)").fullmatch
+SIMPLE = re.compile(f"(\r?)([{LATIN}]+)([.,]?)").fullmatch
 
 
 def byte_letters() -> dict[int, str]:
@@ -68,6 +86,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.stops = {stop: self.tokenizer.encode(stop, add_special_tokens=False).ids[0] for stop in ".,"}
         self.split = split
         self._clear()
 
@@ -75,16 +94,36 @@ class TextEncoder:
         self.index, self.ids = _Index(), np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _simple(self, blank: str, letters: str, stop: str) -> list[int]:
-        """Ids of a simple word from the tokenizer's model, past its text normalisation."""
-        letters = letters.lower() if self.split is WORD_LEVEL else blank + letters
-        ids = [t.id for t in self.model.tokenize(letters.translate(SPELLING))]
-        return [*ids, *(t.id for t in self.model.tokenize(stop))] if stop else ids
+    def _source(self, chunk: str) -> str:
+        """The text that a chunk of ``split`` stands for."""
+        if self.split is WORD_LEVEL or chunk[:1] == "\n":
+            return chunk
+        return chunk[1:] if chunk[:1] == "\r" else " " + chunk
+
+    def _simple(self, found: list, start: str, letters: str, stop: str) -> list[int]:
+        """Ids of a simple word from the tokenizer's model, past its text normalisation; a word
+        before a stop may be known without it."""
+        if stop:
+            number = self.index.get(start + letters, -1)
+            known = len(self.starts)
+            if 0 <= number < known:
+                ids = self.ids[self.starts[number] : self.starts[number] + self.sizes[number]].tolist()
+            elif 0 <= number < known + len(found):
+                ids = found[number - known]
+            else:
+                ids = self._simple(found, start, letters, "")
+            return [*ids, self.stops[stop]]
+        letters = letters.lower() if self.split is WORD_LEVEL else letters if start else " " + letters
+        return [t.id for t in self.model.tokenize(letters.translate(SPELLING))]
 
     def _learn(self) -> None:
-        found = [self._simple(*m.groups()) if (m := SIMPLE(w)) else None for w in self.index.new]
+        found: list = []
+        for word in self.index.new:
+            simple = SIMPLE(word)
+            found.append(self._simple(found, *simple.groups()) if simple else None)
         other = [i for i, ids in enumerate(found) if ids is None]
-        for i, e in zip(other, self.tokenizer.encode_batch([self.index.new[i] for i in other], add_special_tokens=False), strict=True):
+        texts = [self._source(self.index.new[i]) for i in other]
+        for i, e in zip(other, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
             found[i] = e.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
@@ -101,7 +140,7 @@ class TextEncoder:
         whole = np.asarray(pc.match_substring_regex(texts, UNUSUAL))
         words, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts.to_pylist()):
-            found = [text] if whole[i] else self.split(text)
+            found = ["\r" * (self.split is BYTE_LEVEL) + text] if whole[i] else self.split(text)
             words += found
             counts[i] = len(found)
         codes = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
