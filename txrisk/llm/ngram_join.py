@@ -179,7 +179,7 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     blocks = F.ceil(F.col("r.crowd") / BLOCK).cast("long")
     own = F.pmod("set", F.col("blocks"))
     cells = F.expr("transform(sequence(0L, blocks - 1), j -> least(own, j) * 4294967296 + greatest(own, j))")
-    met = checkpointed(
+    met = (
         gathered.select("set", "doc", "tag", F.col("reached.leaf").alias("leaves"), F.explode("reached").alias("r"))
         .select("set", "doc", "tag", "leaves", "r.leaf", blocks.alias("blocks"))
         .withColumn("own", own)
@@ -205,8 +205,10 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in columns.slices(batch):
-                grams, bounds = joined(token_sets(part.column("text")))
-                yield part.drop_columns(["text"]).append_column("grams", columns.strings(grams.view(np.uint8), bounds * 8).cast(pa.binary()))
+                # Half of each hash is enough to compare two sets.
+                grams, bounds = joined([np.unique((g >> np.uint64(32)).astype(np.uint32)) for g in token_sets(part.column("text"))])
+                grams = grams.astype(np.uint32).view(np.uint8)
+                yield part.drop_columns(["text"]).append_column("grams", columns.strings(grams, bounds * 4).cast(pa.binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["leaf", "cell"]):
@@ -216,7 +218,7 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
             if pairs is None:
                 continue
             names = np.asarray(group["set"])
-            grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["grams"]]
+            grams = [np.frombuffer(x.as_buffer(), np.uint32) for x in group["grams"]]
             size, common = np.array([len(g) for g in grams], np.float64), products(grams).astype(np.float64)
             linked = pairs & (common >= similarity * (size[:, None] + size - common))
             linked |= linked.T
