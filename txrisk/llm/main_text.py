@@ -30,6 +30,8 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: What a page has if it marks its main text.
+MARKED = r"(?i)<(article|main)[\s/>]|\brole\s*=\s*[\"']?main\b"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr q ruby rt rp s samp "
@@ -105,7 +107,7 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``url`` with the text of the marked article, or else the blocks ``open``."""
+    """Each page's ``text`` (the marked article, or else all blocks) and its blocks."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +116,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("page_id"), part.column("url"), part.column("host"),
-                        pa.array(["\n\n".join(inside) for inside, _ in found], pa.string()),
-                        pa.array([[] if inside else outside for inside, outside in found], pa.list_(pa.string())),
+                        pa.array(["\n\n".join(inside or outside) for inside, outside in found], pa.string()),
+                        pa.array([outside for _, outside in found], pa.list_(pa.string())),
                     ],
                     names=["page_id", "url", "host", "text", "open"],
                 )
@@ -152,8 +154,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     marked article lose the word runs that another page of their host has too; repeats of the same
     ``page_id`` do not count as another page.  Other input columns are ignored.
     """
-    parsed = _parsed(pages)
-    bare = parsed.where(F.size("open") > 0).select(F.coalesce("page_id", F.lit(-(2**63))).alias("key"), "page_id", "url", "host", "open")
+    marked = F.coalesce(F.col("html").rlike(MARKED), F.lit(True))
+    bare = _parsed(pages.where(~marked)).select(F.coalesce("page_id", F.lit(-(2**63))).alias("key"), "page_id", "url", "host", "open")
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +173,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     shared = named.groupBy("name").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("name")
     repeated = named.join(shared, "name").groupBy("key").agg(F.collect_set("name").alias("names"))
     unmarked = bare.join(repeated, "key", "left").select("page_id", "url", "host", "open", "names").mapInArrow(remove, "page_id long, url string, text string")
-    texts = parsed.where(F.size("open") == 0).select("page_id", "url", "text").union(unmarked)
+    texts = _parsed(pages.where(marked)).select("page_id", "url", "text").union(unmarked)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
