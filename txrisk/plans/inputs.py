@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import validation
 from txrisk.session import work_root
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, table_version
 from txrisk.sources.warehouse import Warehouse
 
-_CURRENT: dict[tuple[str, str], Warehouse] = {}
+LOADED_TABLES = ("card_txn_raw", "geo_area_dim", "card_customers", "score_history")
+_CURRENT: dict[tuple[str, str], tuple[Warehouse, list]] = {}
 
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of ``folder``'s raw batches, loading any batch it has not seen yet.
 
-    Checked once per session and folder; later calls reuse the published state.  The newest
+    The published state is reused as long as the input files stay as they are.  The newest
     stored score per transaction is materialized at the same time (date-partitioned), so
     reports join to it instead of ranking the whole score history each time.
     """
@@ -33,7 +34,8 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
     root = work_root(spark)
     key = (root, folder.rstrip("/"))
-    if key not in _CURRENT:
+    versions = [table_version(spark, folder, name) for name in LOADED_TABLES]
+    if key not in _CURRENT or _CURRENT[key][1] != versions:
         name = hashlib.sha1(key[1].encode()).hexdigest()[:16]
         wh = Warehouse(spark, f"{root}/txrisk/loaded/{name}")
         load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
@@ -41,8 +43,8 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
                          read_table(spark, folder, "card_customers"))
         latest = wh.stage("latest_scores", newest_scores(read_table(spark, folder, "score_history")))
         wh.publish(tables={"latest_scores": latest})
-        _CURRENT[key] = wh
-    return _CURRENT[key]
+        _CURRENT[key] = wh, versions
+    return _CURRENT[key][0]
 
 
 class Inputs:

@@ -12,20 +12,27 @@ from txrisk.sources.warehouse import Warehouse
 
 
 def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
-                     stored_customers: DataFrame) -> DataFrame:
+                     stored_customers: DataFrame, meta: dict | None = None) -> DataFrame:
     """Validate and load the batches of ``raw`` that the warehouse has not seen.
 
     Rejected batches change nothing but are recorded (with the rules they broke), so they stay
     rejected.  Dimensions, fact rows and the batch report are written as new segments and made
     visible together by one manifest version.  Returns the report of every batch seen so far.
-    A new warehouse starts from ``stored_geo`` and ``stored_customers``.
+    A dimension that the warehouse does not hold yet starts from ``stored_geo`` or
+    ``stored_customers``.  ``meta`` is published together with the batches.
     """
     spark = wh.spark
     state = wh.state(refresh=True)
     done = state["batches"]
     new_raw = raw.where(~F.col("batch_id").isin(done)) if done else raw
     counts = validation.batch_rule_counts(new_raw).collect()   # one row per new batch
+    started = {name: bool(state["tables"][name]) for name in ("dim_geo_area", "dim_customer")}
+    geo = wh.read("dim_geo_area") if started["dim_geo_area"] else stored_geo
+    customers = wh.read("dim_customer") if started["dim_customer"] else stored_customers
     if not counts:
+        if not all(started.values()):
+            wh.publish(tables={"dim_geo_area": wh.stage("dim_geo_area", geo),
+                               "dim_customer": wh.stage("dim_customer", customers)})
         return wh.read("batch_report")
     rules = validation.RULE_NAMES
     rejections = [(r["batch_id"], rule, int(r[rule])) for r in counts for rule in rules if r[rule] > 0]
@@ -34,8 +41,6 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
     rejected_seg = wh.stage("batch_rejections", spark.createDataFrame(
         rejections, "batch_id long, rule string, n_rows long"))
 
-    geo = stored_geo if wh.is_new() else wh.read("dim_geo_area")
-    customers = stored_customers if wh.is_new() else wh.read("dim_customer")
     updates = {}
     appends = {"batch_rejections": rejected_seg}
     loaded: dict[int, int] = {}
@@ -52,8 +57,8 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
         fact_new.unpersist()
         updates = {"dim_geo_area": geo_seg, "dim_customer": cust_seg}
         appends["fact_transactions"] = fact_seg
-    elif wh.is_new():
-        # Nothing accepted: a new warehouse still starts from the stored dimensions.
+    elif not all(started.values()):
+        # Nothing accepted: the warehouse still starts from the stored dimensions.
         updates = {"dim_geo_area": wh.stage("dim_geo_area", geo),
                    "dim_customer": wh.stage("dim_customer", customers)}
     ok = set(accepted)
@@ -66,7 +71,7 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
     report_df = spark.createDataFrame(
         report, "batch_id long, accepted boolean, n_rows long, n_dropped long, n_loaded long")
     appends["batch_report"] = wh.stage("batch_report", report_df)
-    wh.publish(tables=updates, appends=appends, batches=[r[0] for r in report])
+    wh.publish(tables=updates, appends=appends, batches=[r[0] for r in report], meta=meta)
     return wh.read("batch_report")
 
 

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.schemas import STAGING
+from txrisk.session import checkpointed
 
 
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw transaction CSV files with a header, bound by position to the 39 staging columns.
 
     Header names are ignored; every value must parse as its column's type, otherwise the read
-    fails (no row is returned).  Empty fields are nulls; text keeps its exact spelling.
+    fails (no row is returned).  Empty fields are nulls; text keeps its exact spelling.  All
+    columns are parsed before this returns, so a bad value shows whatever is selected later.
     """
-    return (
+    return checkpointed(
         spark.read.schema(STAGING)
         .option("header", True)
         .option("enforceSchema", True)

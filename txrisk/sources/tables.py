@@ -22,3 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Column pruning and filters reach the Parquet scan, so callers select only what they use.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of the last change of table ``name``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(path)
+    return summary.getLength(), summary.getFileCount(), files.getFileStatus(path).getModificationTime()

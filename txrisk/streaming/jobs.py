@@ -109,14 +109,21 @@ def run_load_stream(spark: SparkSession, source: str, wh_root: str, checkpoint:
                     hooks: tuple[Hook, ...] = (), available_now: bool = True):
     """Load raw batch files as they arrive; each micro-batch is loaded like a nightly run.
 
-    Batches must arrive whole and in ``batch_id`` order (one delivered file per batch).  A
-    replayed micro-batch finds its batches committed and loads nothing twice; hooks consume
-    newly published fact segments exactly once.
+    Batches arrive whole, one file each, in ``batch_id`` order.  A replayed micro-batch finds its batches committed and loads nothing twice;
+    rows that come later for a loaded batch stop the stream with an error instead of getting
+    lost.  Hooks consume newly published fact segments exactly once.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         wh = Warehouse(spark, wh_root)
-        load_new_batches(wh, batch, stored_geo, stored_customers)
+        state, arrival = wh.state(refresh=True), [checkpoint, epoch]
+        arrivals = state["meta"].get("arrivals", {})
+        here = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
+        late = [b for b in here if b in state["batches"] and arrivals.get(str(b)) != arrival]
+        if late:
+            raise ValueError(f"rows arrived for batches that are loaded already: {sorted(late)}")
+        load_new_batches(wh, batch, stored_geo, stored_customers,
+                         meta={"arrivals": arrivals | {str(b): arrival for b in here}})
         for hook in hooks:
             wh.state(refresh=True)
             hook(wh, batch, epoch)
@@ -167,12 +174,13 @@ def latest_from_changes(spark: SparkSession, changes: str) -> DataFrame:
 def run_score_append_stream(spark: SparkSession, source: str, wh_root: str, checkpoint: str,
                             hooks: tuple[Callable[[Warehouse], None], ...] = (),
                             available_now: bool = True):
-    """Append arriving score rows to the warehouse history once per stream epoch."""
+    """Append arriving score rows to the warehouse history once per epoch of this stream, which
+    its checkpoint folder tells apart from others that write to the same warehouse."""
     def handle(df: DataFrame, epoch: int) -> None:
         wh = Warehouse(spark, wh_root)
-        done = set(wh.state(refresh=True)["meta"].get("score_epochs", []))
-        if epoch not in done:
-            append_score_rows(wh, df, meta={"score_epochs": sorted(done | {epoch})})
+        last = f"score_epoch:{checkpoint}"
+        if epoch > wh.state(refresh=True)["meta"].get(last, -1):
+            append_score_rows(wh, df, meta={last: epoch})
         for hook in hooks:
             wh.state(refresh=True)
             hook(wh)
