@@ -163,7 +163,7 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     node = ",".join(f"n{i}:bigint" for i in range(1, LEVELS + 1))
     walked = checkpointed(docs.select("doc_id", "doc", "tag", "text").mapInArrow(walk, f"doc_id long, doc long, tag long, set long, paths array<struct<{node}>>"))
     members = walked.where("set is not null").groupBy("set").agg(F.min(F.struct("doc", "tag")).alias("at"), F.first("paths").alias("paths"))
-    rows = members.select("set", "at.*", F.explode("paths").alias("p")).select("set", "doc", "tag", "p.*")
+    rows = members.select("set", F.explode("paths").alias("p")).select("set", "p.*")
     leaves = None
     for level in range(1, LEVELS + 1):
         here = f"n{level}"
@@ -171,20 +171,20 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
         crowd = rows.groupBy(here).agg(F.count("*").alias("crowd")).where("crowd > 1")
         rows = rows.join(crowd, here)
         settled = rows.where(F.col("crowd") <= CROWDED) if level < LEVELS else rows
-        settled = settled.select("set", "doc", "tag", F.col(here).alias("leaf"), "crowd")
+        settled = settled.select("set", F.col(here).alias("leaf"), "crowd")
         leaves = settled if leaves is None else leaves.union(settled)
-        rows = rows.where(F.col("crowd") > CROWDED).drop("crowd")
-    gathered = leaves.groupBy("set", "doc", "tag").agg(F.collect_set(F.struct("leaf", "crowd")).alias("reached"))
+        rows = rows.where(F.col("crowd") > CROWDED).drop("crowd", here)
+    gathered = leaves.groupBy("set").agg(F.collect_set(F.struct("leaf", "crowd")).alias("reached"))
     # A crowded last leaf is cut into blocks, and each pair of blocks is a task of its own.
     blocks = F.ceil(F.col("r.crowd") / BLOCK).cast("long")
     own = F.pmod("set", F.col("blocks"))
     cells = F.expr("transform(sequence(0L, blocks - 1), j -> least(own, j) * 4294967296 + greatest(own, j))")
     met = (
-        gathered.select("set", "doc", "tag", F.col("reached.leaf").alias("leaves"), F.explode("reached").alias("r"))
-        .select("set", "doc", "tag", "leaves", "r.leaf", blocks.alias("blocks"))
+        gathered.select("set", F.col("reached.leaf").alias("leaves"), F.explode("reached").alias("r"))
+        .select("set", "leaves", "r.leaf", blocks.alias("blocks"))
         .withColumn("own", own)
         .withColumn("cell", F.explode(cells))
-        .select("leaf", "cell", "own", "set", "doc", "tag", "leaves")
+        .select("leaf", "cell", "own", "set", "leaves")
     )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +199,7 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
         leaves = [np.asarray(x.values) for x in group["leaves"]]
         return first_meeting(group["leaf"][0].as_py(), leaves, np.asarray(group["own"]), group["cell"][0].as_py())
 
-    kind = "leaf long, cell long, own long, set long, doc long, tag long, leaves array<bigint>"
+    kind = "leaf long, cell long, own long, set long, leaves array<bigint>"
     needed = met.repartition("leaf", "cell").sortWithinPartitions("leaf", "cell", "set").mapInArrow(meet, kind)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +228,8 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
                     [pa.array(names[some]), pa.array(names[components(linked)][some]), pa.array(linked.sum(1)[some])], names=["set", "near", "n"]
                 )
 
-    located = needed.groupBy("doc", "tag").agg(F.collect_list(F.struct("leaf", "cell", "own", "set", "leaves")).alias("r"))
+    located = needed.groupBy("set").agg(F.collect_list(F.struct("leaf", "cell", "own", "set", "leaves")).alias("r"))
+    located = located.join(members.select("set", "at.*"), "set").select("doc", "tag", "r")
     found = checkpointed(
         docs.select("doc", "tag", "text").join(located, ["doc", "tag"])
         .select("text", F.explode("r").alias("r")).select("text", "r.*")
