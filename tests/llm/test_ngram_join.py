@@ -72,3 +72,10 @@ def test_empty_table_and_repeated_rows(make_docs):
     assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in got) == [(0, None, 0), (5, None, 0), (5, None, 0), (6, 6, 0)]
     docs = make_docs([*rows[:2], (7, "a b c d e f g"), (8, None), (8, None), (9, None)]).selectExpr("*", "'own' as tag")
     assert sorted(ngram_join.keep_one_per_group(docs).select("doc_id", "tag").collect()) == [(5, "own"), (8, "own"), (9, "own")]
+
+
+def test_long_key_lists_are_joined_by_shuffle(make_docs, monkeypatch):
+    docs = make_docs([*corpus(3), (3, "one two three"), (3, "one two three")])
+    sent = sorted(r.doc_id for r in ngram_join.keep_one_per_group(docs).collect())
+    monkeypatch.setattr(ngram_join, "MOST_SENT", 0)
+    assert sorted(r.doc_id for r in ngram_join.keep_one_per_group(docs).collect()) == sent

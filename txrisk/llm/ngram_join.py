@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm import columns, repeats
-from txrisk.session import checkpointed
+from txrisk.session import checkpointed, new_run_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -32,6 +32,7 @@ LEVELS = 3
 CROWDED = 1000
 BLOCK = 1000
 TOKEN_CHUNK = 8192
+MOST_SENT = 2_000_000
 
 
 def token_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -144,6 +145,19 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         now = new
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table and read back."""
+    path = new_run_dir(rows.sparkSession, "ngram-join")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def few(keys: DataFrame) -> DataFrame:
+    """A stored table of document keys, marked to be sent to all tasks if it has at most
+    ``MOST_SENT`` rows, which spares a shuffle of all texts; a longer one is joined by shuffle."""
+    return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
+
+
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     """``doc_id``, its key (``doc``, ``tag``), the smallest key in its class, and ``n_links``."""
 
@@ -156,14 +170,14 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
                 sets = np.split(sets, bounds[1:-1])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("doc"), part.column("tag"), pa.array(keys, mask=np.diff(bounds) == 0),
-                     pa.array([chosen_paths(s, similarity) if len(s) else [] for s in sets], kind)],
-                    names=["doc_id", "doc", "tag", "set", "paths"],
+                     pa.array(np.diff(bounds)), pa.array([chosen_paths(s, similarity) if len(s) else [] for s in sets], kind)],
+                    names=["doc_id", "doc", "tag", "set", "size", "paths"],
                 )
 
     node = ",".join(f"n{i}:bigint" for i in range(1, LEVELS + 1))
-    walked = checkpointed(docs.select("doc_id", "doc", "tag", "text").mapInArrow(walk, f"doc_id long, doc long, tag long, set long, paths array<struct<{node}>>"))
-    members = walked.where("set is not null").groupBy("set").agg(F.min(F.struct("doc", "tag")).alias("at"), F.first("paths").alias("paths"))
-    rows = members.select("set", F.explode("paths").alias("p")).select("set", "p.*")
+    walked = checkpointed(docs.select("doc_id", "doc", "tag", "text").mapInArrow(walk, f"doc_id long, doc long, tag long, set long, size long, paths array<struct<{node}>>"))
+    members = walked.where("set is not null").groupBy("set").agg(F.min(F.struct("doc", "tag")).alias("at"), F.first("size").alias("size"), F.first("paths").alias("paths"))
+    rows = members.select("set", "size", F.explode("paths").alias("p")).select("set", "size", "p.*")
     leaves = None
     for level in range(1, LEVELS + 1):
         here = f"n{level}"
@@ -171,27 +185,31 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
         crowd = rows.groupBy(here).agg(F.count("*").alias("crowd")).where("crowd > 1")
         rows = rows.join(crowd, here)
         settled = rows.where(F.col("crowd") <= CROWDED) if level < LEVELS else rows
-        settled = settled.select("set", F.col(here).alias("leaf"), "crowd")
+        settled = settled.select("set", "size", F.col(here).alias("leaf"), "crowd")
         leaves = settled if leaves is None else leaves.union(settled)
         rows = rows.where(F.col("crowd") > CROWDED).drop("crowd", here)
-    gathered = leaves.groupBy("set").agg(F.collect_set(F.struct("leaf", "crowd")).alias("reached"))
+    gathered = leaves.groupBy("set", "size").agg(F.collect_set(F.struct("leaf", "crowd")).alias("reached"))
     # A crowded last leaf is cut into blocks, and each pair of blocks is a task of its own.
     blocks = F.ceil(F.col("r.crowd") / BLOCK).cast("long")
     own = F.pmod("set", F.col("blocks"))
     cells = F.expr("transform(sequence(0L, blocks - 1), j -> least(own, j) * 4294967296 + greatest(own, j))")
     met = (
-        gathered.select("set", F.col("reached.leaf").alias("leaves"), F.explode("reached").alias("r"))
-        .select("set", "leaves", "r.leaf", blocks.alias("blocks"))
+        gathered.select("set", "size", F.col("reached.leaf").alias("leaves"), F.explode("reached").alias("r"))
+        .select("set", "size", "leaves", "r.leaf", blocks.alias("blocks"))
         .withColumn("own", own)
         .withColumn("cell", F.explode(cells))
-        .select("leaf", "cell", "own", "set", "leaves")
+        .select("leaf", "cell", "own", "set", "leaves", "size")
     )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["leaf", "cell"]):
-            pairs = pairs_of(group)
-            if pairs is not None and (used := pairs.any(0) | pairs.any(1)).any():
-                yield from group.filter(pa.array(used)).to_batches()
+            pairs, size = pairs_of(group), np.asarray(group["size"])
+            if pairs is None:
+                continue
+            # Sets whose sizes differ by more than the threshold can't be similar.
+            pairs &= np.minimum.outer(size, size) >= similarity * np.maximum.outer(size, size)
+            if (used := pairs.any(0) | pairs.any(1)).any():
+                yield from group.filter(pa.array(used)).drop_columns("size").to_batches()
 
     def pairs_of(group: pa.Table) -> np.ndarray | None:
         if len(group) < 2:
@@ -229,9 +247,10 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
                 )
 
     located = needed.groupBy("set").agg(F.collect_list(F.struct("leaf", "cell", "own", "set", "leaves")).alias("r"))
-    located = located.join(members.select("set", "at.*"), "set").select("doc", "tag", "r")
+    located = stored(located.join(members.select("set", "at.*"), "set").select("doc", "tag", "r"))
+    needed = few(located.select("doc", "tag"))
     found = checkpointed(
-        docs.select("doc", "tag", "text").join(located, ["doc", "tag"])
+        docs.select("doc", "tag", "text").join(needed, ["doc", "tag"], "left_semi").join(located, ["doc", "tag"])
         .select("text", F.explode("r").alias("r")).select("text", "r.*")
         .mapInArrow(fetch, "leaf long, cell long, own long, set long, leaves array<bigint>, grams binary")
         .repartition("leaf", "cell").sortWithinPartitions("leaf", "cell")
@@ -265,9 +284,13 @@ def keep_one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     Of exact repeats of a row, one stays.
     """
     names = docs.columns
-    keys = _classes(repeats.keyed(docs), similarity).where("first.doc = doc and first.tag = tag").select("doc", "tag").distinct()
+    key = ["doc", "tag"]
     rows = docs.select(F.struct("*").alias("row"), repeats.doc_key().alias("doc"), repeats.text_tag().alias("tag"))
-    return rows.join(keys, ["doc", "tag"], "left_semi").dropDuplicates(["doc", "tag"]).select(*(F.col(f"row.`{c}`") for c in names))
+    keys = _classes(repeats.keyed(docs), similarity).groupBy(*key).agg(F.min("first").alias("first"), F.count("*").alias("n"))
+    # Most documents stay, so only the others and the repeated rows are listed.
+    listed = stored(keys.select(*key, F.expr("first.doc = doc and first.tag = tag").alias("stays"), "n").where("not stays or n > 1"))
+    repeated = rows.join(few(listed.where("stays").select(*key)), key, "left_semi").dropDuplicates(key)
+    return rows.join(few(listed.select(*key)), key, "left_anti").union(repeated).select(*(F.col(f"row.`{c}`") for c in names))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
