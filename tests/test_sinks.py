@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same_multiset
 from txrisk.operators import sinks
 from txrisk.plans import sink_jobs
+from txrisk.plans.inputs import Inputs
 
 
 def test_unmatched_scorer_rows(spark, sf001):
@@ -33,16 +38,20 @@ def test_alerts_ids_unique_and_valid(spark, sf001):
 
 
 def test_purge_cascades(spark, sf001):
-    out = {r.table_name: r for r in sink_jobs.purge_transactions_by_date(spark, sf001).collect()}
+    key, fact = ["transaction_id", "transaction_date"], Inputs(spark, sf001).fact
+    day = fact.groupBy("transaction_date").count().orderBy(F.desc("count"), "transaction_date").first()[0]
+    out = {r.table_name: r for r in sink_jobs.purge_transactions_by_date(spark, sf001, day).collect()}
     assert set(out) == {"fact_transactions", "model_scores", "anomaly_scores", "alerts"}
-    assert all(r.n_deleted >= 0 and r.n_remaining >= 0 for r in out.values())
+    purged = fact.where(F.col("transaction_date") == F.lit(day))
+    scores = spark.read.parquet(f"{sf001}/score_history.parquet")
+    for name, rows in (("fact_transactions", fact), ("model_scores", scores)):
+        gone = rows.join(purged.select(*key), key, "left_semi").count()
+        assert gone > 0
+        assert (out[name].n_deleted, out[name].n_remaining) == (gone, rows.count() - gone)
+    assert out["anomaly_scores"].n_deleted > 0
 
 
 def test_newest_table_follows_appends(spark, sf001):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
     from txrisk.operators import views
     from txrisk.plans.loading_jobs import warehouse_from_inputs
     from txrisk.plans.sink_jobs import append_scores

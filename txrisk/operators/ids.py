@@ -40,6 +40,25 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int | Column, id_col:
     )
 
 
+def running_total(df: DataFrame, order_by: list[str], amount: str, total_col: str) -> DataFrame:
+    """Add the sum of ``amount`` over each row and all rows before it in the order of ``order_by``.
+
+    Rows are range-partitioned and summed within partitions; only one total per partition is
+    combined in one place.  ``order_by`` must be unique.
+    """
+    ordered = checkpointed(df.repartitionByRange(*order_by).withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_pid").agg(F.sum(amount).alias("_sum")).select(
+        "_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off"))
+    so_far = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ordered.withColumn("_local", F.sum(amount).over(so_far))
+        .join(F.broadcast(offsets), "_pid")   # one row per partition
+        .withColumn(total_col, F.col("_off") + F.col("_local"))
+        .drop("_pid", "_local", "_off")
+    )
+
+
 def rank_within_groups(df: DataFrame, group: str, order_by: list[str], rank_col: str) -> DataFrame:
     """Rank rows 0, 1, ... within each value of ``group`` in the order of ``order_by``.
 

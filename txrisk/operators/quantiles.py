@@ -1,8 +1,9 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
-Spark's exact ``percentile`` holds every value of a group in one buffer.  Here values are
-range-partitioned and ranked instead (see :func:`txrisk.operators.ids.assign_ids`), and only
-the one or two ranks each quantile needs are kept: linear interpolation at position
+Spark's exact ``percentile`` holds every distinct value of a group in one buffer.  Here equal values
+are counted first, so a value that most rows share is one row from then on.  The counts are
+range-partitioned and accumulated (see :func:`txrisk.operators.ids.running_total`), which gives
+the ranks that each value covers.  A quantile is the linear interpolation at position
 ``p * (n - 1)`` between the sorted values at its floor and ceiling.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.ids import assign_ids
+from txrisk.operators.ids import running_total
 
 APPROX_ACCURACY = 10_000   # rank error at most n / 10,000
 
@@ -24,39 +25,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
                     group: str | None = None) -> DataFrame:
     """Interpolated quantiles of ``value`` per ``group`` (or overall).
 
-    Returns ``[group,] p, n, quantile``.  Null and NaN values are ignored.  Groups are few
-    (they are joined back as a small table).
+    Returns ``[group,] p, n, quantile``.  Null and NaN values are ignored, and so are rows without
+    a group.  Groups are few (they are sent to all tasks as a small table).
     """
-    keys = ([group] if group else []) + [value]
-    clean = df.where(_valid(value)).select(*keys)
-    ranked = assign_ids(clean, keys, 0, "_rank")
+    keys = [group] if group else []
+    clean = df.where(_valid(value)).select(*keys, F.col(value).alias("_v"))
     if group:
-        starts = ranked.groupBy(group).agg(F.min("_rank").alias("_start"),
-                                          F.count(F.lit(1)).alias("n"))
-        ranked = ranked.join(starts, group)
-    else:
-        starts = ranked.agg(F.lit(0).cast("long").alias("_start"), F.count(F.lit(1)).alias("n"))
-        ranked = ranked.crossJoin(F.broadcast(starts))   # one-row side
-    spark = df.sparkSession
-    ps = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    pos = F.col("p") * (F.col("n") - 1)
+        clean = clean.where(F.col(group).isNotNull())
+    counts = clean.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_total(counts, [*keys, "_v"], "_c", "_end").withColumn("_begin", F.col("_end") - F.col("_c"))
+    position = F.col("p") * (F.col("n") - 1)
     wanted = (
-        starts.crossJoin(F.broadcast(ps))   # groups x probabilities, both small
-        .withColumn("_lo", F.floor(pos).cast("long"))
-        .withColumn("_hi", F.ceil(pos).cast("long"))
-        .withColumn("_frac", pos - F.floor(pos))
+        ranked.groupBy(*keys).agg(F.min("_begin").alias("_start"), F.sum("_c").alias("n"))
+        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("_lo", F.col("_start") + F.floor(position))
+        .withColumn("_hi", F.col("_start") + F.ceil(position))
+        .withColumn("_frac", position - F.floor(position))
     )
-    local = F.col("_rank") - F.col("_start")
-    picked = ranked.select(*([group] if group else []), local.alias("_local"), F.col(value).alias("_v"))
-    gkeys = [group] if group else []
-    lo = picked.withColumnRenamed("_local", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_local", "_hi").withColumnRenamed("_v", "_vhi")
-    out = (
-        wanted.join(lo, gkeys + ["_lo"]).join(hi, gkeys + ["_hi"])
-        .select(*gkeys, "p", "n",
+    covers = lambda rank: (F.col(rank) >= F.col("_begin")) & (F.col(rank) < F.col("_end"))
+    at = lambda rank: F.max(F.when(covers(rank), F.col("_v")))
+    near = ranked.join(F.broadcast(wanted), keys) if keys else ranked.crossJoin(F.broadcast(wanted))
+    return (
+        near.where(covers("_lo") | covers("_hi"))
+        .groupBy(*keys, "p", "n", "_frac").agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"))
+        .select(*keys, "p", "n",
                 (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("quantile"))
     )
-    return out
 
 
 def exact_quantile_value(df: DataFrame, value: str, p: float) -> DataFrame:
