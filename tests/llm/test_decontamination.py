@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -63,6 +64,41 @@ def test_edited_copies(spark, make_docs):
     assert all(not r.matches for r in dc.find_benchmark_items(make_docs(rows), benchmark.limit(0)).collect())
 
 
+def test_every_copy_that_scores_a_half_is_found():
+    """Made-up copies with up to a third of the words replaced, or with words left out or put in."""
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(4))
+    put_in, scored = [0, 0.1, 0.5, 1], 0
+    for i in range(1500):
+        item = [word() for _ in range(rnd.randint(9, 54))]
+        replaced, dropped, added = rnd.choice([0, 0.25, 0.3]), rnd.choice([0, 0.1]), rnd.choice(put_in)
+        copy = [[w if rnd.random() >= replaced else word()] * (rnd.random() >= dropped) + [word()] * (rnd.random() < added) for w in item]
+        if i % 5 == 0:
+            copy = [[word() if at % 3 == 2 else w] for at, w in enumerate(item)]
+        text = [word() for _ in range(30)] + [w for part in copy for w in part] + [word() for _ in range(30)]
+        items = dc.items_of([{"item_id": 7, "text": " ".join(item)}])
+        words, bounds = dc.folded_words(pa.array([" ".join(text)]))
+        score = dc.align(items.words[0], words)[0]
+        got = dc.matches_of(words, *dc.hits(words, bounds, items), items, dc.MIN_SCORE)
+        assert [m["score"] for m in got] == [score] * (score >= dc.MIN_SCORE)
+        scored += score >= dc.MIN_SCORE
+    assert scored > 500
+
+
+def test_heavily_edited_copies_among_common_phrases(spark, make_docs):
+    """Made-up copies with 30 % of the words replaced, in a corpus that repeats the items' other words."""
+    rnd = random.Random(5)
+    items = [[f"w{i}x{j}" for j in range(40)] for i in range(20)]
+    copies = []
+    for item in items:
+        replaced = set(rnd.sample(range(40), 12))
+        copies.append(" ".join("other" if j in replaced else w for j, w in enumerate(item)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    common = [(100 + i, " ".join(items[i % 20][:12])) for i in range(400)]
+    got = dc.find_benchmark_items(make_docs([*enumerate(copies), *common]), benchmark).collect()
+    assert {r.doc_id: [m.item_id for m in r.matches] for r in got if r.matches} == {i: [i] for i in range(20)}
+
+
 def test_items_in_blocks(spark, make_docs, monkeypatch):
     monkeypatch.setattr(dc, "BLOCK_WORDS", 12)
     items = [(i, " ".join(f"w{i}x{j}" for j in range(10))) for i in range(5)]

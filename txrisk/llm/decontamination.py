@@ -1,9 +1,11 @@
 """Finds benchmark items inside training documents, also when they were edited or paraphrased.
 
-Short word n-grams of each item serve as seeds.  How often each occurs in the corpus is counted
-first, and every item keeps its rarest seeds, so common phrases trigger nothing while an item that
-was copied very often still has seeds.  Around each seed hit, the item is aligned with the document
-by the Smith-Waterman method, and the alignment score relative to a verbatim copy decides.
+Triples of nearby words of each item serve as seeds.  Words may be left out or put in between, so
+every copy that scores at least a half has a seed, whatever edits it holds (items of nine words or
+more; shorter ones need three of their words close together).  No seed is dropped for being common:
+where a document holds too few of an item's words for the score, a cheap bound settles it.
+Elsewhere the item is aligned with the document around its seeds by the Smith-Waterman method, and
+the alignment score relative to a verbatim copy decides.
 
 Words are compared without case and punctuation.  Documents stay where they are: the items of one
 block (a bounded number of words) are sent to the tasks, block after block.
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 
 from txrisk.llm import columns
 
-SEED_WORDS = 3
-RAREST_SHARE = 0.6
+#: Places of a seed's second and third word after its first.  Three words in a row in the item may
+#: have one word put in at each side of the middle one or two at one side; one may also be replaced.
+ITEM_SEEDS = ((1, 2), (1, 3), (2, 3))
+TEXT_SEEDS = (*ITEM_SEEDS, (2, 4), (1, 4), (3, 4))
+SEED_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 BLOCK_WORDS = 1_000_000
 MISMATCH, GAP = 0.5, 0.5
 MIN_SCORE = 0.5
@@ -31,13 +36,16 @@ MATCHES = "array<struct<item_id:bigint,score:double,first_word:int,last_word:int
 
 @dataclass
 class Items:
-    """Word hashes of benchmark items, and the seeds: hash, item and position, sorted by hash."""
+    """Word hashes of benchmark items, and the seeds: hash, item and position, sorted by hash.
+    ``table`` marks the leading bits of all seeds."""
 
     ids: list[int]
     words: list[np.ndarray]
+    length: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    table: np.ndarray
 
 
 def folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,56 +56,42 @@ def folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return columns.word_hashes(data, starts, ends), bounds
 
 
+def triples(words: np.ndarray, second: int, third: int) -> np.ndarray:
+    """Hashes of each word with those ``second`` and ``third`` places after it."""
+    n = max(0, len(words) - third)
+    return words[:n] * SEED_FACTORS[0] + words[second : second + n] * SEED_FACTORS[1] + words[third:]
+
+
+def leading_bits(seeds: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return seeds >> np.uint64(65 - len(table).bit_length())
+
+
 def items_of(rows: list) -> Items:
     """Items with all their seeds; those of fewer words than a seed have none."""
     words, bounds = folded_words(pa.array([r["text"] for r in rows], pa.string()))
     each = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    grams = [columns.window_hashes(columns.running(w), SEED_WORDS) for w in each]
-    seeds = np.concatenate([*grams, np.zeros(0, np.uint64)])
-    item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-    place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)]).astype(np.int64)
+    grams = [(i, triples(w, *places)) for i, w in enumerate(each) for places in ITEM_SEEDS]
+    seeds = np.concatenate([*(g for _, g in grams), np.zeros(0, np.uint64)])
+    item = np.repeat(np.array([i for i, _ in grams], np.int64), [len(g) for _, g in grams])
+    place = np.concatenate([*(np.arange(len(g)) for _, g in grams), np.zeros(0, np.int64)]).astype(np.int64)
     order = np.argsort(seeds, kind="stable")
-    return Items([r["item_id"] for r in rows], each, seeds[order], item[order], place[order])
+    table = np.zeros(1 << min(24, len(seeds).bit_length() + 5), bool)
+    table[leading_bits(seeds, table)] = True
+    return Items([r["item_id"] for r in rows], each, np.diff(bounds), seeds[order], item[order], place[order], table)
 
 
-def hits(texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words and bounds of the texts, and positions and hashes of n-grams that are seeds."""
-    words, bounds = folded_words(texts)
-    grams = columns.window_hashes(columns.running(words), SEED_WORDS)
-    at = np.flatnonzero(np.isin(grams >> np.uint64(44), np.unique(seeds >> np.uint64(44)), kind="table"))
-    at = at[np.isin(grams[at], seeds)]
-    row = np.searchsorted(bounds, at, "right") - 1
-    at = at[at + SEED_WORDS <= bounds[row + 1]]
-    return words, bounds, at, grams[at]
-
-
-def rarest(docs: DataFrame, items: Items) -> Items:
-    """``items`` with the rarest share of each item's seeds, by their number in ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(0, np.uint64)
-        for batch in batches:
-            for part in columns.slices(batch):
-                found = np.concatenate([found, hits(part.column("text"), shared.value)[3]])
-                if len(found) > 1 << 20:
-                    yield counted(found)
-                    found = found[:0]
-        yield counted(found)
-
-    def counted(found: np.ndarray) -> pa.RecordBatch:
-        seeds, times = np.unique(found, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(times)], names=["seed", "n"])
-
-    # At most one row per seed of the block comes back.
-    rows = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    times = {r["seed"]: r["n"] for r in rows}
-    n = np.array([times.get(s, 0) for s in items.seeds.view(np.int64).tolist()], np.int64)
-    order = np.lexsort((items.place, n, items.item))
-    size = np.bincount(items.item, minlength=len(items.ids))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-    kept = np.sort(order[rank < np.ceil(RAREST_SHARE * size)[items.item[order]]])
-    return Items(items.ids, items.words, items.seeds[kept], items.item[kept], items.place[kept])
+def hits(words: np.ndarray, bounds: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the seeds in texts, given their words and word bounds."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for places in TEXT_SEEDS:
+        grams = triples(words, *places)
+        at = np.flatnonzero(items.table[leading_bits(grams, items.table)])
+        at = at[np.isin(grams[at], items.seeds)]
+        at = at[at + places[1] < bounds[np.searchsorted(bounds, at, "right")]]
+        found.append((at, grams[at]))
+    at, seeds = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(at, kind="stable")
+    return at[order], seeds[order]
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
@@ -128,11 +122,14 @@ def matches_of(words: np.ndarray, at: np.ndarray, seeds: np.ndarray, items: Item
     first, last = (np.searchsorted(items.seeds, seeds, side) for side in ("left", "right"))
     size = last - first
     row = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-    item, begin = items.item[row], np.repeat(at, size) - items.place[row]
-    order = np.lexsort((begin, item))
-    found: dict[int, dict] = {}
-    for i, start, stop in stretches(item[order], begin[order], items):
+    short, found = words.astype(np.uint16), {}
+    for i, start, stop in stretches(items.item[row], np.repeat(at, size) - items.place[row], items):
         start, stop = max(0, start), min(len(words), stop)
+        # An alignment scores at most one for each word of the item that the stretch holds.  Parts of
+        # the hashes do here: two words taken for one only let more stretches through.
+        held = (items.words[i].astype(np.uint16)[:, None] == short[start:stop]).any(1)
+        if np.count_nonzero(held) < min_score * len(held):
+            continue
         score, left, right = align(items.words[i], words[start:stop])
         if score >= min_score and score > found.get(i, {"score": 0})["score"]:
             found[i] = {"item_id": items.ids[i], "score": score, "first_word": start + left, "last_word": start + right}
@@ -140,19 +137,17 @@ def matches_of(words: np.ndarray, at: np.ndarray, seeds: np.ndarray, items: Item
 
 
 def stretches(item: np.ndarray, begin: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
-    """Per item, the stretches of the document where a copy may lie, overlapping ones joined."""
-    now = None
-    for i, b in zip(item.tolist(), begin.tolist(), strict=True):
-        length = len(items.words[i])
-        start, stop = b - length // 2, b + length + length // 2
-        if now and now[0] == i and start <= now[2]:
-            now = (i, now[1], stop)
-        else:
-            if now:
-                yield now
-            now = (i, start, stop)
-    if now:
-        yield now
+    """Per item, the stretches of the document where a copy may lie, overlapping ones joined.
+
+    A copy that scores a half has at most as many words put in as the item has words.
+    """
+    order = np.lexsort((begin, item))
+    item, begin = item[order], begin[order]
+    length = items.length[item]
+    opens = np.ones(len(item), bool)
+    opens[1:] = (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > 3 * length[1:])
+    closes = np.append(opens[1:], True)[: len(item)]
+    yield from zip(item[opens].tolist(), (begin - length)[opens].tolist(), (begin + 2 * length)[closes].tolist(), strict=True)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -171,7 +166,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_score: float
     found = docs.withColumn("matches", F.array().cast(MATCHES))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        items = rarest(docs, items_of(sorted(rows, key=lambda r: (r["text"], r["item_id"] or 0))))
+        items = items_of(sorted(rows, key=lambda r: (r["text"], r["item_id"] or 0)))
         found = _with_matches(found, items, min_score)
     return found.select(*names, "matches")
 
@@ -187,7 +182,8 @@ def _with_matches(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
         items = shared.value
         for batch in batches:
             for part in columns.slices(batch):
-                words, bounds, at, seeds = hits(part.column("text"), items.seeds)
+                words, bounds = folded_words(part.column("text"))
+                at, seeds = hits(words, bounds, items)
                 cuts = np.searchsorted(at, bounds)
                 matches = [
                     matches_of(words[a:b], at[i:j] - a, seeds[i:j], items, min_score) if j > i else []
