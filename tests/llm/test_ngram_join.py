@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from txrisk.llm import ngram_join
 
 
@@ -60,11 +62,22 @@ def test_matches_all_pairs(make_docs):
 def test_crowded_nodes_are_split_and_cut_into_blocks(make_docs, monkeypatch):
     monkeypatch.setattr(ngram_join, "CROWDED", 6)
     monkeypatch.setattr(ngram_join, "BLOCK", 7)
-    monkeypatch.setattr(ngram_join, "TREES", 24)
     rows = corpus(2)
     check(rows, ngram_join.similar_groups(make_docs(rows)).collect())
 
 
+def test_few_pairs_are_missed_at_the_last_level():
+    """Pairs at the threshold, of equal size or one within the other, that meet in no last leaf."""
+    rnd = np.random.default_rng(3)
+    last = lambda grams: {p["n3"] for p in ngram_join.chosen_paths(grams, 0.8) if "n3" in p}
+    for own in ((0, 40), (20, 20)):
+        missed = 0
+        for _ in range(4000):
+            common, left, right = (rnd.integers(0, 2**63, n, dtype=np.uint64) for n in (160, *own))
+            missed += not last(np.append(common, left)) & last(np.append(common, right))
+        assert missed <= 2 * ngram_join.MISSED * 4000
+
+
 def test_empty_table_and_repeated_rows(make_docs):
     assert ngram_join.similar_groups(make_docs([])).collect() == []
     rows = [(5, "a b c d e f g"), (5, "a b c d e f g"), (None, "a b c d e f g"), (6, "x")]

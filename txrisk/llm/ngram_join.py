@@ -5,8 +5,8 @@ a threshold.  Sets are split recursively: at every node of a tree each set choos
 1/threshold of its n-grams by a hash that all sets share, and moves on to one child per choice.
 Similar sets choose the same n-gram with good probability, unrelated ones hardly ever, so a node
 that holds few sets is compared by brute force and only a crowded one is split further.  The split
-is repeated over ``TREES`` independent trees, which bring the chance of missing a pair at the
-threshold under one in a thousand.
+is repeated over ``TREES`` independent trees, enough to bring the chance of missing a pair at the
+threshold under ``MISSED`` even where all nodes above the last level are crowded.
 
 A pair is compared only in the first leaf that both sets reach, so links are counted once and never
 written out as pairs: a leaf returns the number of links of each set and its smallest connection.
@@ -15,6 +15,7 @@ Texts with equal sets are one member of the join, however many there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +28,31 @@ from txrisk.session import checkpointed, new_run_dir
 
 WORDS = 5
 SIMILARITY = 0.8
-TREES = 10
 LEVELS = 3
+MISSED = 0.001
 CROWDED = 1000
 BLOCK = 1000
 TOKEN_CHUNK = 8192
 MOST_SENT = 2_000_000
 
 
+def trees_needed(missed: float, levels: int) -> int:
+    """Trees in which at most this share of the pairs at the threshold have no common node at the
+    last level.
+
+    At each node such a pair has one choice in common on average if one set contains the other, and
+    more otherwise.  The number of common choices follows a Poisson law at worst, which gives the
+    chance that all common paths of a tree end before the last level.
+    """
+    apart = 0.0
+    for _ in range(levels):
+        apart = math.exp(apart - 1)
+    return math.ceil(math.log(missed) / math.log(apart))
+
+
+TREES = trees_needed(MISSED, LEVELS)
+
+
 def token_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of each text.  A text of one to four words has its whole word
     sequence as its only n-gram."""
