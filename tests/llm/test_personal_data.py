@@ -66,6 +66,13 @@ def test_disguises_map_back_to_source(text, kind, found):
     assert [(s["kind"], text[s["start"] : s["end"]]) for s in hidden] == ([(kind, found)] if kind else [])
 
 
+@pytest.mark.parametrize("text", ["jоhn@mail.example", "jo (dot) doe@mail.example", "jo@mail.example (dot) com"])
+def test_partly_disguised_identifiers_are_masked_whole(text):
+    spans = pd.spans_of(f"to {text} now")
+    assert (3, 3 + len(text), False) in [(s["start"], s["end"], s["plain"]) for s in spans]
+    assert pd.masked(f"to {text} now", spans) == "to <EMAIL> now"
+
+
 def test_table(make_docs):
     rows = [(1, "a@b.de +1 (555) 010-2000"), (2, None), (3, ""), (4, "a@b.de"), (4, "a@b.de"), (5, "x" * 200_000)]
     docs = make_docs(rows).selectExpr("*", "1 as spans", "'x' as kind")

@@ -130,11 +130,11 @@ def normalised(text: str) -> tuple[str, list[int], list[int]]:
 def hidden_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Spans in ``text`` of identifiers that show only in its normalised form.
 
-    One that overlaps a plain identifier of its kind adds nothing and is left out.
+    One that lies within a plain identifier of its kind adds nothing and is left out.
     """
     new, starts, ends = normalised(text)
     found = [(starts[s], ends[e - 1], kind) for s, e, kind in plain_spans(new)] if new != text else []
-    return [x for x in found if not any(k == x[2] and s < x[1] and x[0] < e for s, e, k in plain)]
+    return [x for x in found if not any(k == x[2] and s <= x[0] and x[1] <= e for s, e, k in plain)]
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,plain:boolean>>"
