@@ -49,6 +49,9 @@ def test_luhn():
     [
         ("write to jo.doe (at) mail [dot] example (dot) com today", "email", "jo.doe (at) mail [dot] example (dot) com"),
         ("jo at mail dot example dot com.", "email", "jo at mail dot example dot com"),
+        ("jo at example dot se", "email", "jo at example dot se"),
+        ("jo at example dot co dot nz, please", "email", "jo at example dot co dot nz"),
+        ("jo at example dot online", "email", "jo at example dot online"),
         ("jo[at]example.com", "email", "jo[at]example.com"),
         ("jо@еxample.com", "email", "jо@еxample.com"),
         ("x ｊｏ＠example．com y", "email", "ｊｏ＠example．com"),

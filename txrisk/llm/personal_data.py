@@ -48,10 +48,24 @@ TO_LATIN |= {zero + i: str(i) for zero in (0x660, 0x6F0, 0x966, 0x9E6) for i in
 DIGIT = "(?:" + "|".join(sorted(set(DIGIT_WORDS), key=len, reverse=True)) + r")\b"
 OPEN, CLOSE = r"\s*[\[({<_-]\s*", r"\s*[\])}>_-]\s*"
 DISGUISED_DOT = rf"(?:{OPEN}(?:{DOT}){CLOSE}|\s*[\[({{]\s*\.\s*[\])}}]\s*|\s+(?:{DOT})\s+|&#46;|&period;)"
-TOP_LEVEL = "com|org|net|edu|gov|mil|int|info|biz|io|dev|app|ai|co|me|eu|us|uk|ca|au|in|de|at|ch|fr|be|es|mx|ar|it|nl|pl|pt|br|jp|cn|ru"
+#: Usual longer endings of host names, and all country codes.
+TOP_LEVEL = "|".join((
+    "com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia "
+    "post dev app blog shop store online site website tech cloud xyz top club email live news world "
+    "agency company digital group health media network page services solutions space studio systems "
+    "today work zone "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt "
+    "bv bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg "
+    "er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn "
+    "hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li "
+    "lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne "
+    "nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb "
+    "sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr "
+    "tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"
+).split())
 HOST = rf"(?:[a-z0-9-]+{DISGUISED_DOT})+(?:{TOP_LEVEL})\b"
 #: Each rewrites what it matches; a bare "at" counts only before a host with disguised dots that
-#: ends in a usual top-level domain.
+#: ends in a top-level domain.
 TRANSDUCERS = re.compile(
     rf"(?P<at>{OPEN}(?:{AT}){CLOSE}|\s*[\[({{]\s*@\s*[\])}}]\s*|&#64;|&commat;|\s+(?:{AT})\s+(?={HOST}))"
     rf"|(?P<dot>{DISGUISED_DOT})"
