@@ -60,6 +60,16 @@ def test_real_words(name, sf001):
     assert ids.tolist() == [i for row in plain(name, docs.to_pylist(), 2) for i in row] and len(bounds) == len(docs) + 1
 
 
+def test_no_frequent_pair_is_left():
+    rnd = np.random.default_rng(1)
+    passages = [rnd.integers(0, 60_000, 9) for _ in range(40)]
+    ids = np.concatenate([*(passages[i % 40] for i in range(1600)), rnd.integers(0, 60_000, 400_000)])
+    symbols, rules, _ = token_shards.compress(ids)
+    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+    assert np.unique(pairs, return_counts=True)[1].max() < token_shards.LEAST_COUNT
+    assert (token_shards.expand(symbols, rules) == ids).all()
+
+
 def test_shards_round_trip(spark, make_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_shards, "BLOCK_TOKENS", 300)
     rnd = random.Random(3)

@@ -32,7 +32,6 @@ from txrisk.session import new_run_dir
 BLOCK_TOKENS = 1 << 20
 FIRST_RULE = 1 << 24
 LEAST_COUNT = 24
-LEAST_GAIN = 0.03
 NULL_ID = -(2**63)
 BLOCK = pa.schema(
     [("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64())]
@@ -44,12 +43,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the remaining symbols, the rules (n x 2) and the length of each rule's expansion.
 
     Each round replaces every pair found ``LEAST_COUNT`` times or more; where such pairs overlap,
-    the left one is replaced.  Rounds end when one shortens the sequence by under ``LEAST_GAIN``.
+    the left one is replaced.  Rounds end when no pair is found so often.
     """
     symbols, made, lengths = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
-    before = np.inf
-    while 1 < len(symbols) < before * (1 - LEAST_GAIN):
-        before = len(symbols)
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         order = np.argsort(pairs)
         ranked = pairs[order]
