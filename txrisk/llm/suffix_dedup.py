@@ -1,12 +1,12 @@
-"""Removal of repeated byte strings through suffix arrays and longest-previous-factor values.
+"""Removal of repeated byte strings through ranks of suffixes.
 
 The longest previous factor of a position is the longest string starting there that also starts
-earlier.  In suffix order the candidates are the nearest smaller positions before and after it;
-one of them shares at least ``length`` bytes exactly if the position is not the smallest of its
-stretch of suffixes that agree in ``length`` bytes.
+earlier.  It has at least ``length`` bytes exactly if the position is not the smallest of those
+whose suffixes agree in ``length`` bytes.  Only this is needed, so the factors themselves are not
+computed: suffixes are ranked by their first bytes, and equal ranks name equal strings.
 
-One suffix array over a whole corpus would neither fit a task nor be needed: equal strings have
-the same anchor (see ``repeats``), so each group of runs with one anchor gets its own array.
+One ranking over a whole corpus would neither fit a task nor be needed: equal strings have the
+same anchor (see ``repeats``), so each group of runs with one anchor is ranked by itself.
 Runs that are equal from end to end are represented in it by their first copy.
 """
 
