@@ -1,9 +1,9 @@
-"""Removal of repeated word passages by seed and extend.
+"""Removal of repeated word passages by shared anchors.
 
 Documents are joined on winnowed anchors, short word n-grams chosen by hash so that any two
-equal passages of the threshold length share one at the same place.  From the anchor the match is
-extended to both sides as far as the texts agree, and every word inside a match of at least
-``length`` words is removed from all documents but the earliest.
+equal passages of the threshold length share one at the same place.  Runs of windows with one
+anchor are compared by the hash of their content, and those that differ window by window.  Every
+word inside a repeated window of ``length`` words is removed from all places but the earliest.
 """
 
 from __future__ import annotations
