@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from txrisk import schemas
 from txrisk.plans import reporting
+from txrisk.plans.deletion import purge_date
 from txrisk.plans.loading_jobs import load_new_batches
-from txrisk.plans.sink_jobs import purge_date, store_alerts
+from txrisk.plans.sink_jobs import store_alerts
 from txrisk.session import new_run_dir
 from txrisk.sources.csv_io import read_staging_csv
 from txrisk.sources.warehouse import Warehouse

@@ -64,6 +64,15 @@ def daily_monitoring(fact: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Exact counts and sums per day, which can be added up over several loads."""
+    return fact.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).alias("n_tx"), F.count_if("is_fraud").alias("n_fraud"),
+        F.sum(F.col("amount").cast("decimal(38,6)")).alias("sum_amount"),
+        F.sum(F.when(F.col("is_fraud"), F.col("amount")).otherwise(F.lit(0)).cast("decimal(38,6)"))
+        .alias("sum_fraud_amount"))
+
+
 def customer_risk_profile(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per-customer measures with the dimension's current type and age.
 
@@ -168,6 +177,22 @@ def investigation_queue(el: DataFrame, k: int = QUEUE_SIZE) -> DataFrame:
     ).orderBy("queue_rank")
 
 
+def named_reports(fact: DataFrame, dim_customer: DataFrame, scores: DataFrame, latest: DataFrame) -> dict[str, DataFrame]:
+    """The reporting views of a warehouse by the name under which SQL finds them."""
+    loss = expected_loss(fact, scores, latest)
+    return {
+        "v_fraud_rate_by_geo": fraud_rate_by_geo(fact),
+        "v_fraud_rate_by_controls": fraud_rate_by_controls(fact),
+        "v_daily_monitoring": daily_monitoring(fact),
+        "v_customer_risk_profile": customer_risk_profile(fact, dim_customer),
+        "v_latest_model_score": latest_model_score(fact, scores, latest),
+        "v_expected_loss": loss,
+        "v_investigation_queue": investigation_queue(loss),
+        "v_scoring_bridge": fact.select("transaction_id", "transaction_date", "time_seconds", "customer_id", "amount",
+                                        "transaction_type", "geo_area_id"),
+    }
+
+
 # Reference SQL (DuckDB).
 def _rate_sql(num: str, den: str) -> str:
     return (f"CASE WHEN {den} > 0 THEN CAST(CAST((2000000 * {num} + {den}) // (2 * {den}) "

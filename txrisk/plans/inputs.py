@@ -25,12 +25,13 @@ _CURRENT: dict[tuple[str, str], tuple[Warehouse, list]] = {}
 def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of ``folder``'s raw batches, loading any batch it has not seen yet.
 
-    The published state is reused as long as the input files stay as they are.  The newest
+    The published state is reused as long as the input files stay as they are.  Everything is
+    loaded anew if a stored dimension changed or a loaded batch got more rows.  The newest
     stored score per transaction is materialized at the same time (date-partitioned), so
     reports join to it instead of ranking the whole score history each time.
     """
     from txrisk.operators.views import newest_scores
-    from txrisk.plans.loading_jobs import load_new_batches
+    from txrisk.plans.loading_jobs import changed_batches, load_new_batches
 
     root = work_root(spark)
     key = (root, folder.rstrip("/"))
@@ -38,9 +39,11 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     if key not in _CURRENT or _CURRENT[key][1] != versions:
         name = hashlib.sha1(key[1].encode()).hexdigest()[:16]
         wh = Warehouse(spark, f"{root}/txrisk/loaded/{name}")
-        load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
-                         read_table(spark, folder, "geo_area_dim"),
-                         read_table(spark, folder, "card_customers"))
+        raw, dimensions = read_table(spark, folder, "card_txn_raw"), [list(v) for v in versions[1:3]]
+        if not wh.is_new() and (wh.state()["meta"].get("dimensions") != dimensions or changed_batches(wh, raw)):
+            wh.start_over()
+        load_new_batches(wh, raw, read_table(spark, folder, "geo_area_dim"),
+                         read_table(spark, folder, "card_customers"), meta={"dimensions": dimensions})
         latest = wh.stage("latest_scores", newest_scores(read_table(spark, folder, "score_history")))
         wh.publish(tables={"latest_scores": latest})
         _CURRENT[key] = wh, versions

@@ -11,6 +11,16 @@ from txrisk.sources.tables import read_table
 from txrisk.sources.warehouse import Warehouse
 
 
+def changed_batches(wh: Warehouse, raw: DataFrame) -> list[int]:
+    """Loaded batches for which ``raw`` holds more rows than when they were loaded."""
+    done = wh.state()["batches"]
+    if not done:
+        return []
+    now = raw.where(F.col("batch_id").isin(done)).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_now"))
+    late = now.join(wh.read("batch_report"), "batch_id").where("n_now > n_rows").select("batch_id")
+    return sorted(r["batch_id"] for r in late.collect())   # one row per batch
+
+
 def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
                      stored_customers: DataFrame, meta: dict | None = None) -> DataFrame:
     """Validate and load the batches of ``raw`` that the warehouse has not seen.
@@ -19,10 +29,13 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
     rejected.  Dimensions, fact rows and the batch report are written as new segments and made
     visible together by one manifest version.  Returns the report of every batch seen so far.
     A dimension that the warehouse does not hold yet starts from ``stored_geo`` or
-    ``stored_customers``.  ``meta`` is published together with the batches.
+    ``stored_customers``.  ``meta`` is published together with the batches.  Rows that came after
+    their batch was loaded are an error, since they would get lost.
     """
     spark = wh.spark
     state = wh.state(refresh=True)
+    if late := changed_batches(wh, raw):
+        raise ValueError(f"rows arrived for batches that are loaded already: {late}")
     done = state["batches"]
     new_raw = raw.where(~F.col("batch_id").isin(done)) if done else raw
     counts = validation.batch_rule_counts(new_raw).collect()   # one row per new batch
@@ -32,7 +45,7 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
     if not counts:
         if not all(started.values()):
             wh.publish(tables={"dim_geo_area": wh.stage("dim_geo_area", geo),
-                               "dim_customer": wh.stage("dim_customer", customers)})
+                               "dim_customer": wh.stage("dim_customer", customers)}, meta=meta)
         return wh.read("batch_report")
     rules = validation.RULE_NAMES
     rejections = [(r["batch_id"], rule, int(r[rule])) for r in counts for rule in rules if r[rule] > 0]

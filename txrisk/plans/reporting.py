@@ -60,16 +60,7 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
         "dim_customer": inp.dim_customer,
         "fact_transactions": inp.fact,
         "model_scores": inp.scores,
-        "v_fraud_rate_by_geo": views.fraud_rate_by_geo(inp.fact),
-        "v_fraud_rate_by_controls": views.fraud_rate_by_controls(inp.fact),
-        "v_daily_monitoring": views.daily_monitoring(inp.fact),
-        "v_customer_risk_profile": views.customer_risk_profile(inp.fact, inp.dim_customer),
-        "v_latest_model_score": views.latest_model_score(inp.fact, inp.scores, inp.latest),
-        "v_expected_loss": views.expected_loss(inp.fact, inp.scores, inp.latest),
-        "v_investigation_queue": views.investigation_queue(views.expected_loss(inp.fact, inp.scores, inp.latest)),
-        "v_scoring_bridge": inp.fact.select("transaction_id", "transaction_date", "time_seconds",
-                                            "customer_id", "amount", "transaction_type", "geo_area_id"),
-    }
+    } | views.named_reports(inp.fact, inp.dim_customer, inp.scores, inp.latest)
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return list(frames)

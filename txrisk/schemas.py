@@ -108,4 +108,22 @@ ALERTS = T.StructType([
     T.StructField("details", T.StringType()),
 ])
 
+# Fraud probability of the scores from ``from_score`` up to the next row's, per model version.
+SCORE_CALIBRATION = T.StructType([
+    T.StructField("model_version", T.StringType()),
+    T.StructField("from_score", T.DoubleType()),
+    T.StructField("to_score", T.DoubleType()),
+    T.StructField("n_transactions", T.LongType()),
+    T.StructField("n_fraud", T.LongType()),
+])
+
+CUSTOMER_HISTORY = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("period", T.IntegerType()),
+    T.StructField("customer_type", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("from_batch", T.LongType()),
+    T.StructField("to_batch", T.LongType()),
+])
+
 TXN_KEY = ["transaction_id", "transaction_date"]

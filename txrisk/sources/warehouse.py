@@ -6,8 +6,8 @@ manifest version naming them; readers only see what a manifest names.  A job tha
 publishing leaves nothing visible, and a rerun starts from the last published version.  One
 writer at a time is assumed.
 
-Deleting a date from a segment is recorded in the manifest (the segment is read without that
-date), so no published file is ever rewritten in place.
+A date whose rows moved to a newer segment is recorded in the manifest: the older segment is read
+without that date, so no published file is ever rewritten in place.
 """
 
 from __future__ import annotations
@@ -46,12 +46,18 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
         T.StructField("transaction_date", T.DateType()), T.StructField("risk_score", T.DoubleType()),
         T.StructField("expected_loss_aed", T.DoubleType()), T.StructField("model_version", T.StringType()),
         T.StructField("scored_at", T.TimestampType())]), None),
+    "score_calibration": (schemas.SCORE_CALIBRATION, None),
+    "customer_history": (schemas.CUSTOMER_HISTORY, None),
     "quarantine": (T.StructType([
         T.StructField("source", T.StringType()), T.StructField("reason", T.StringType()),
         T.StructField("row", T.StringType())]), None),
 }
 
 
+# Names of the segments that this process wrote; only their files may be removed again.
+WRITTEN_HERE: set[str] = set()
+
+
 def _empty_state() -> dict:
     return {"version": 0, "tables": {name: [] for name in TABLES}, "batches": [], "meta": {}}
 
@@ -112,11 +118,18 @@ class Warehouse:
         self._state = state
         return state
 
+    def start_over(self) -> None:
+        """Publish a version without tables and batches, for a load from the beginning."""
+        self._state = {**_empty_state(), "version": self.state()["version"]}
+        self.publish()
+
     # -- tables ---------------------------------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> list[dict]:
         """Write ``df`` as a new, unpublished segment of table ``name``; return its entry."""
         schema, part = TABLES[name]
-        path = f"{self.root}/tables/{name}/seg-{uuid.uuid4().hex}"
+        segment = f"seg-{uuid.uuid4().hex}"
+        WRITTEN_HERE.add(segment)
+        path = f"{self.root}/tables/{name}/{segment}"
         out = df.select(*[f.name for f in schema.fields])
         if part:
             # No shuffle by date (one day would land in one task): each task sorts its rows by

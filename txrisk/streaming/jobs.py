@@ -56,11 +56,7 @@ def update_daily_state(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
     new, processed = unprocessed_fact(wh, "daily_state")
     if new is None:
         return
-    delta = new.groupBy("transaction_date").agg(
-        F.count(F.lit(1)).alias("n_tx"), F.count_if("is_fraud").alias("n_fraud"),
-        F.sum(F.col("amount").cast("decimal(38,6)")).alias("sum_amount"),
-        F.sum(F.when(F.col("is_fraud"), F.col("amount")).otherwise(F.lit(0)).cast("decimal(38,6)"))
-        .alias("sum_fraud_amount"))
+    delta = views.daily_totals(new)
     merged = wh.read("daily_state").unionByName(delta).groupBy("transaction_date").agg(
         F.sum("n_tx").alias("n_tx"), F.sum("n_fraud").alias("n_fraud"),
         F.sum("sum_amount").cast("decimal(38,6)").alias("sum_amount"),
