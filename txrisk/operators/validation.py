@@ -15,7 +15,8 @@ def _has_customer():
     return F.col("customer_id").isNotNull()
 
 
-def _loadable():
+def is_loadable():
+    """All fields that a fact row needs are present."""
     return (
         F.col("customer_id").isNotNull()
         & F.col("amount").isNotNull()
@@ -26,7 +27,7 @@ def _loadable():
 
 def row_rules() -> dict:
     """Row-level rules: name -> condition marking a row as breaking the rule."""
-    has_customer, loadable = _has_customer(), _loadable()
+    has_customer, loadable = _has_customer(), is_loadable()
     return {
         "class_value": ~F.col("class").isin(0, 1),
         "control_value": ~F.col("is_3ds").isin(0, 1) | ~F.col("is_tokenized").isin(0, 1),
@@ -67,7 +68,7 @@ def batch_rule_counts(raw: DataFrame) -> DataFrame:
     rules = row_rules()
     counts = raw.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~_loadable()).alias("n_incomplete"),
+        F.count_if(~is_loadable()).alias("n_incomplete"),
         *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()],
     )
     conflict = conflicting_customers(raw).groupBy("batch_id").agg(
@@ -80,6 +81,15 @@ RULE_NAMES = ["class_value", "control_value", "type_value", "customer_type_value
               "customer_conflict"]
 
 
+def with_broken_rules(raw: DataFrame) -> DataFrame:
+    """``raw`` with ``broken_rules``, the names of all rules that each row breaks.  Every row of a
+    customer with several (type, age) pairs in a batch breaks ``customer_conflict``."""
+    conflicts = conflicting_customers(raw).select("batch_id", "customer_id", F.lit("customer_conflict").alias("_conflict"))
+    broken = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in row_rules().items()]
+    return raw.join(conflicts, ["batch_id", "customer_id"], "left").select(
+        *[raw[c] for c in raw.columns], F.array_compact(F.array(*broken, F.col("_conflict"))).alias("broken_rules"))
+
+
 def violations_from_counts(counts: DataFrame) -> DataFrame:
     """Long form of :func:`batch_rule_counts`: (batch_id, rule, n_rows) for broken rules."""
     return counts.unpivot("batch_id", RULE_NAMES, "rule", "n_rows").where(
@@ -118,6 +128,8 @@ _RULE_SQL = {
     "amount_negative": "customer_id IS NOT NULL AND amount IS NOT NULL AND class IS NOT NULL AND geo_area IS NOT NULL AND amount < 0",
 }
 
+ROW_IS_FAULTY_SQL = "(" + " OR ".join(f"coalesce(({cond}), false)" for cond in _RULE_SQL.values()) + ")"
+
 CONFLICTING_CUSTOMERS_CTE = """
 conflict_pairs AS (
   SELECT batch_id, customer_id, customer_type, age, count(*) AS n

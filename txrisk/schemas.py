@@ -126,4 +126,11 @@ CUSTOMER_HISTORY = T.StructType([
     T.StructField("to_batch", T.LongType()),
 ])
 
+DEPLOYMENTS = T.StructType([
+    T.StructField("deployed_at", T.TimestampType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("model_role", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
 TXN_KEY = ["transaction_id", "transaction_date"]

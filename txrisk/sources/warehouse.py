@@ -37,6 +37,11 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "batch_rejections": (T.StructType([
         T.StructField("batch_id", T.LongType()), T.StructField("rule", T.StringType()),
         T.StructField("n_rows", T.LongType())]), None),
+    "recovery_report": (T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("n_rows", T.LongType()),
+        T.StructField("n_quarantined", T.LongType()), T.StructField("n_dropped", T.LongType()),
+        T.StructField("n_loaded", T.LongType())]), None),
+    "deployments": (schemas.DEPLOYMENTS, None),
     "daily_state": (T.StructType([
         T.StructField("transaction_date", T.DateType()), T.StructField("n_tx", T.LongType()),
         T.StructField("n_fraud", T.LongType()), T.StructField("sum_amount", T.DecimalType(38, 6)),
