@@ -29,10 +29,10 @@ def _staging_rows(spark, n, rng, signal=True):
     return spark.createDataFrame(rows, ", ".join(cols))
 
 
-def test_population_scaling_golden(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "x double")
-    stats = df.agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).first()
-    scaled = [(r.x - stats.m) / stats.s for r in df.collect()]
+def test_scaling_uses_the_population_deviation(spark):
+    rows = _staging_rows(spark, 3, np.random.default_rng(4)).withColumn("amount", F.col("transaction_id") + 1.0)
+    spec = features.fit_features(rows)
+    scaled = [r.features[spec.names.index("amount")] for r in features.apply_features(rows, spec).orderBy("transaction_id").collect()]
     assert [round(v, 6) for v in scaled] == [-1.224745, 0.0, 1.224745]
 
 

@@ -7,10 +7,13 @@ scoring is ``model.transform`` and never leaves the JVM.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from txrisk.config import SEED
 from txrisk.operators import quantiles, thresholds
@@ -21,6 +24,7 @@ GBT_STEP = 0.1
 GBT_ROUNDS = 100
 WEIGHT_DIVISORS = (1, 2, 4, 8, 16)
 FIXED_WEIGHT = 10.0
+PARALLEL_FITS = 3
 
 
 def class_weight_candidates(train: DataFrame, label: str = "is_fraud") -> DataFrame:
@@ -70,20 +74,25 @@ def select_class_weight(train: DataFrame, val: DataFrame, candidates: list[tuple
     ties to the lowest candidate).  Each fit is a distributed MLlib job.
     """
     spark = train.sparkSession
-    models, boards = {}, []
-    for idx, weight in candidates:
+
+    def tuned(candidate: tuple[int, float]) -> tuple[GBTClassificationModel, DataFrame]:
+        idx, weight = candidate
         model = train_classifier(train, weight, rounds=rounds)
-        models[idx] = model
         val_scored = score(val, model, keep=["transaction_id", "is_fraud", "cost_if_fraud"])
         best = thresholds.best_threshold(
             thresholds.cost_curve(val_scored, segments=thresholds.QUICK_GRID))
         median = val_scored.where("is_fraud").agg(F.count(F.lit(1)).alias("_n")).join(
             quantiles.exact_quantiles(val_scored.where("is_fraud"), "risk_score", [0.5]),
             how="left").select(F.col("quantile").alias("fraud_median"))
-        boards.append(best.crossJoin(median).select(
+        return model, best.crossJoin(median).select(
             F.lit(idx).alias("candidate_idx"), F.lit(float(weight)).alias("pos_weight"),
             F.col("thr").alias("best_thr"), F.col("cost").alias("min_cost"), "fp", "fn",
-            "fraud_median"))
+            "fraud_median")
+
+    # A fit is a row of short jobs, so several fits at once keep the cluster busy.
+    with ThreadPool(PARALLEL_FITS) as pool:
+        fitted = pool.map(inheritable_thread_target(spark)(tuned), candidates)
+    models, boards = {idx: m for (idx, _), (m, _) in zip(candidates, fitted)}, [b for _, b in fitted]
     board = boards[0]
     for b in boards[1:]:
         board = board.unionByName(b)

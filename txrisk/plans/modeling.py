@@ -14,8 +14,9 @@ from txrisk.functions import cost_if_fraud, event_date
 from txrisk.operators import classifier, features, loading, metrics, thresholds
 from txrisk.plans.inputs import Inputs
 from txrisk.schemas import TXN_KEY, V_COLUMNS
-from txrisk.session import checkpointed, new_run_dir, work_root
+from txrisk.session import checkpointed, lasting_root, new_run_dir
 from txrisk.sources.bundle import Bundle, load_bundle, save_bundle
+from txrisk.sources.tables import table_version
 
 LABEL_COLUMNS = ["is_fraud", "cost_if_fraud", "amount"]
 
@@ -31,7 +32,14 @@ def feature_source_rows(accepted_rows: DataFrame) -> DataFrame:
 
 
 class ModelInputs(Inputs):
-    """Inputs plus the labelled feature source rows, the split and the fitted features."""
+    """Inputs plus the labelled feature source rows, the split and the fitted features.
+
+    With ``before``, only transactions of earlier dates are split and learned from.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, before: dt.date | None = None):
+        super().__init__(spark, folder)
+        self.before = before
 
     @cached_property
     def source_rows(self) -> DataFrame:
@@ -39,8 +47,10 @@ class ModelInputs(Inputs):
 
     @cached_property
     def split(self) -> DataFrame:
-        return features.stratified_split(self.fact.select(*TXN_KEY, "is_fraud")).select(
-            *TXN_KEY, "is_fraud", "split")
+        rows = self.fact.select(*TXN_KEY, "is_fraud")
+        if self.before:
+            rows = rows.where(F.col("transaction_date") < F.lit(self.before))
+        return features.stratified_split(rows).select(*TXN_KEY, "is_fraud", "split")
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -139,13 +149,16 @@ def train_bundle(inp: ModelInputs, model_version: str, out_dir: str) -> tuple[Bu
 
 
 def deployed_dir(spark: SparkSession, folder: str) -> str:
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/txrisk/deployed/{key}"
+    """Where the training job's output for the present tables of ``folder`` is on record."""
+    versions = [table_version(spark, folder, t) for t in ("card_txn_raw", "geo_area_dim", "card_customers")]
+    key = hashlib.sha1(f"{folder.rstrip('/')} {versions}".encode()).hexdigest()[:16]
+    return f"{lasting_root(spark)}/txrisk-deployed/{key}"
 
 
 def deployed_training(spark: SparkSession, folder: str) -> str:
     """Folder of the training job's output for ``folder``'s warehouse (bundle, leaderboard,
-    validation cost curve, summary); the job runs once and later jobs reuse its output.
+    validation cost curve, summary); the job runs once, and later jobs and sessions reuse its output
+    until the tables change.
 
     Training writes into a fresh folder and publishes a one-row pointer last, so a training
     run that stopped part way is simply run again.
@@ -206,8 +219,6 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-
-
 def score_batch_job(wh, bundle: Bundle, rows: DataFrame, model_version: str, threshold: float,
                     scored_at: dt.datetime) -> DataFrame:
     """Production scoring: features from the bundle, score, flag, append to the history."""
@@ -225,22 +236,3 @@ def score_batch(spark: SparkSession, folder: str,
     bundle = deployed_bundle(spark, folder)
     wh = warehouse_from_inputs(spark, folder)
     return score_batch_job(wh, bundle, inp.source_rows, model_version, threshold, now_utc())
-
-
-def retrain_and_redeploy(spark: SparkSession, folder: str, new_version: str = "xgb_v5") -> DataFrame:
-    """Retrain, save a new bundle version, rescore every transaction and rebuild the queue."""
-    from txrisk.operators import views
-    from txrisk.plans.loading_jobs import warehouse_from_inputs
-    inp = ModelInputs(spark, folder)
-    out = new_run_dir(spark, f"retrain-{new_version}")
-    bundle, _ = train_bundle(inp, new_version, out)
-    wh = warehouse_from_inputs(spark, folder)
-    appended = score_batch_job(wh, bundle, inp.source_rows, new_version, bundle.threshold, now_utc())
-    queue = views.investigation_queue(views.expected_loss(
-        wh.read("fact_transactions"), wh.read("model_scores"), wh.read("latest_scores")))
-    queue.write.parquet(f"{out}/investigation_queue")
-    counts = appended.agg(F.count(F.lit(1)).alias("n_scored"), F.count_if("flag_xgb").alias("n_flagged"))
-    q = spark.read.parquet(f"{out}/investigation_queue").agg(F.count(F.lit(1)).alias("queue_size"))
-    return counts.crossJoin(q).select(
-        F.lit(new_version).alias("model_version"), F.lit(bundle.threshold).alias("operational_thr"),
-        "n_scored", "n_flagged", "queue_size")

@@ -27,6 +27,12 @@ def work_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session; Spark gives each
+    session its own subfolder for the rest.  Unset, nothing outlasts the session."""
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir") or work_root(spark)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the work root."""
     return f"{work_root(spark)}/txrisk/{job}-{uuid.uuid4().hex[:12]}"
