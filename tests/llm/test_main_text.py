@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from txrisk.llm import main_text
@@ -42,3 +44,15 @@ def test_host_boilerplate(spark):
     assert got[:4] == [(1, "first page has its own text\n\nnow"), (2, "then\n\nsecond page differs"), (3, f"{words} then\n\nHome"), (3, f"{words} then\n\nHome")]
     assert got[4:6] == [(4, ""), (5, "")] and got[6][1] == got[7][1] and got[6][1].endswith("Last")
     assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("html", ["<a" * 500_000, "<!" * 500_000, '<p title="' * 100_000, "<script " * 100_000])
+def test_unclosed_tags_take_linear_time(html):
+    started = time.monotonic()
+    main_text.blocks_of(html)
+    assert time.monotonic() - started < 20
+
+
+def test_quotes_inside_tags():
+    inside, outside = main_text.blocks_of("<p title=it's>Hello <b class=\"a>b\" id='>'>you</b></p>")
+    assert outside == ["Hello you"] and not inside

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,3 +93,11 @@ def test_document_digest(spark, make_docs, tmp_path):
     assert (one.n_email, one.n_ip, one.n_card, one.n_phone) == (1, 1, 0, 0)
     assert one.base_sha256 == hashlib.sha256(b"ip:0:8,email:35:41").hexdigest()
     assert one.spans == "ip:0:8,email:9:34,email:35:41" and two.spans == ""
+
+
+@pytest.mark.parametrize("text", ["jo [at] example [dot] com" + " " * 300_000, " " * 300_000 + "x", "[ " * 150_000, "one " * 80_000, " at a dot" * 30_000])
+def test_long_runs_take_linear_time(text):
+    """Made-up texts that repeat the start of a disguise."""
+    started = time.monotonic()
+    pd.spans_of(text)
+    assert time.monotonic() - started < 20

@@ -97,7 +97,7 @@ def train(texts: list[str], labels: list[str], dims: int = 16, steps: int = 12_0
         bias -= step * 0.1 * error
     scores = table @ weights
     scores[0] = 0
-    logits = np.array([scores[grams[i]].mean(0) + bias for i in held]).reshape(-1, len(names))
+    logits = np.array([scores[grams[i]].mean(0) + bias for i in held]).reshape(len(held), len(names))
     scales = np.geomspace(0.25, 32, 57)
     loss = [-np.log(probabilities(s * logits)[np.arange(len(held)), target[held]] + 1e-9).mean() for s in scales] if len(held) else [0]
     scale = np.float32(scales[int(np.argmin(loss))])
@@ -105,23 +105,22 @@ def train(texts: list[str], labels: list[str], dims: int = 16, steps: int = 12_0
 
 
 def sample_labelled(docs: DataFrame, per_language: int, max_chars: int) -> tuple[list[str], list[str]]:
-    """Texts and labels of about ``per_language`` rows of each language, chosen by a hash of the
-    text; texts over ``max_chars`` characters are left to the others."""
+    """About ``per_language`` different texts of each language with their labels, chosen by a hash of
+    the text; texts over ``max_chars`` characters are left to the others."""
     rows = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        raise ValueError("language identification needs labelled texts to learn from")
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     share = F.lit(0.0)
     for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
+        share = F.when(F.col("lang") == lang, min(1.0, per_language / max(n, 1))).otherwise(share)
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    found = rows.where(draw < share).select("text", "lang").collect()
+    found = rows.where(draw < share).select("text", "lang").distinct().collect()
     found.sort(key=lambda r: (r["text"], r["lang"]))
     return [r["text"] for r in found], [r["lang"] for r in found]
 
 
 def fit(labelled: DataFrame, per_language: int = 600, max_chars: int = 20_000) -> LanguageModel:
-    """A model learned from ``text`` and ``lang`` of a bounded sample of ``labelled``."""
+    """A model learned from ``text`` and ``lang`` of a bounded sample of ``labelled``.  Without any
+    labelled text it knows no language and rejects everything."""
     return train(*sample_labelled(labelled.select("text", "lang"), per_language, max_chars))
 
 
@@ -146,9 +145,10 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str | Column]) ->
                     total += np.add.reduceat(model.scores[row], begins, axis=0)
                     count += np.add.reduceat((row > 0).astype(np.int64), begins)
                 logits = total / np.maximum(count, 1)[:, None] + model.bias
+                logits = np.column_stack([logits, np.full(part.num_rows, -np.inf if model.labels else 0.0)])
                 e = np.exp(logits - logits.max(1, keepdims=True))
                 best = np.where(count > 0, e.argmax(1), len(model.labels))
-                sure = np.where(count > 0, e.max(1) / e.sum(1), 0.0)
+                sure = np.where(best < len(model.labels), e.max(1) / e.sum(1), 0.0)
                 has_letter = np.asarray(pc.fill_null(pc.match_substring_regex(part.column("__text"), r"\pL"), False))
                 best, sure = np.where(has_letter, best, len(model.labels)), np.where(has_letter, sure, 0.0)
                 yield pa.RecordBatch.from_arrays(

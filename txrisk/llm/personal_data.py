@@ -46,8 +46,10 @@ TO_LATIN = {ord(c): group[0] for group in LOOKALIKES for c in group[1:]}
 TO_LATIN |= {0xFF01 + i: chr(0x21 + i) for i in range(94)}  # full-width forms
 TO_LATIN |= {zero + i: str(i) for zero in (0x660, 0x6F0, 0x966, 0x9E6) for i in range(10)}
 DIGIT = "(?:" + "|".join(sorted(set(DIGIT_WORDS), key=len, reverse=True)) + r")\b"
-OPEN, CLOSE = r"\s*[\[({<_-]\s*", r"\s*[\])}>_-]\s*"
-DISGUISED_DOT = rf"(?:{OPEN}(?:{DOT}){CLOSE}|\s*[\[({{]\s*\.\s*[\])}}]\s*|\s+(?:{DOT})\s+|&#46;|&period;)"
+#: Blanks before a match are taken from the start of their run only, so a long run is read once.
+BLANKS, MAYBE_BLANKS = r"(?<!\s)\s++", r"(?:(?<!\s)\s++)?+"
+OPEN, CLOSE = rf"{MAYBE_BLANKS}[\[({{<_-]\s*+", r"\s*+[\])}>_-]\s*+"
+DISGUISED_DOT = rf"(?:{OPEN}(?:{DOT}){CLOSE}|{MAYBE_BLANKS}[\[({{]\s*+\.\s*+[\])}}]\s*+|{BLANKS}(?:{DOT})\s++|&#46;|&period;)"
 #: Usual longer endings of host names, and all country codes.
 TOP_LEVEL = "|".join((
     "com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia "
@@ -67,7 +69,7 @@ HOST = rf"(?:[a-z0-9-]+{DISGUISED_DOT})+(?:{TOP_LEVEL})\b"
 #: Each rewrites what it matches; a bare "at" counts only before a host with disguised dots that
 #: ends in a top-level domain.
 TRANSDUCERS = re.compile(
-    rf"(?P<at>{OPEN}(?:{AT}){CLOSE}|\s*[\[({{]\s*@\s*[\])}}]\s*|&#64;|&commat;|\s+(?:{AT})\s+(?={HOST}))"
+    rf"(?P<at>{OPEN}(?:{AT}){CLOSE}|{MAYBE_BLANKS}[\[({{]\s*+@\s*+[\])}}]\s*+|&#64;|&commat;|{BLANKS}(?:{AT})\s++(?={HOST}))"
     rf"|(?P<dot>{DISGUISED_DOT})"
     rf"|(?P<digits>\b{DIGIT}(?:[\s,-]+(?:{DIGIT}|[0-9]\b))+|\b{DIGIT}(?={DISGUISED_DOT})|(?<=\b(?:dot)\s){DIGIT})"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{DIGIT}))"
