@@ -66,3 +66,10 @@ def test_newest_table_follows_appends(spark, sf001):
     ranked = views.newest_scores(wh.read("model_scores")).select(*cols)
     assert stored.count() == ranked.count()
     assert stored.exceptAll(ranked).count() == 0 and ranked.exceptAll(stored).count() == 0
+
+
+def test_details_with_repeated_keys_are_json(spark):
+    good = ['{"a":1,"a":2}', '{"a":{"b":1,"b":2}}', "{}", "[1]"]
+    bad = ['{"a":1', '{"a":1,"a":2} x', '{"a":1,"a":2},"y":{}', '{"a":1,"a":2}}', '{"a":1,"a":}', '{"a":1,"a":[1,}', "x", ""]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", sinks.is_json(F.col("t")).alias("ok")).collect()
+    assert {r.t for r in rows if r.ok} == set(good)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.schemas import TXN_KEY
@@ -45,6 +45,17 @@ def validate_anomaly_rows(rows: DataFrame, fact: DataFrame, now: dt.datetime
                          "iforest_score", "iforest_flag", "lof_flag"), quarantined
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is well-formed JSON, repeated keys included (the last one counts for readers).
+
+    ``try_parse_json`` refuses repeated keys, so objects that it refuses are read key by key; putting
+    the text before another key of an outer object shows whether anything follows it.
+    """
+    wrapped = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit(',"y":0}')))
+    repeated = F.json_object_keys(text).isNotNull() & (F.size(wrapped) == 2)
+    return F.try_parse_json(text).isNotNull() | F.coalesce(repeated, F.lit(False))
+
+
 def validate_alert_requests(requests: DataFrame, fact: DataFrame, now: dt.datetime
                             ) -> tuple[DataFrame, DataFrame]:
     """Alert requests to store (without ids yet) and the requests quarantined with a reason.
@@ -54,7 +65,7 @@ def validate_alert_requests(requests: DataFrame, fact: DataFrame, now: dt.dateti
     """
     reqs = requests.dropDuplicates(["request_id"])
     keyed = reqs.join(fact.select(*TXN_KEY).withColumn("_known", F.lit(True)), TXN_KEY, "left")
-    details_ok = F.col("details").isNull() | F.try_parse_json(F.col("details")).isNotNull()
+    details_ok = F.col("details").isNull() | is_json(F.col("details"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_transaction"))
         .when(F.col("alert_type").isNull(), F.lit("null_alert_type"))
