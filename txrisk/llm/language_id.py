@@ -101,7 +101,7 @@ def train(texts: list[str], labels: list[str], dims: int = 16, steps: int = 12_0
     scales = np.geomspace(0.25, 32, 57)
     loss = [-np.log(probabilities(s * logits)[np.arange(len(held)), target[held]] + 1e-9).mean() for s in scales] if len(held) else [0]
     scale = np.float32(scales[int(np.argmin(loss))])
-    return LanguageModel(scores * scale, bias * scale, names, 0.5 if len(names) > 1 else 0.0)
+    return LanguageModel(scores * scale, bias * scale, names, 0.0 if len(names) == 1 else 0.5)
 
 
 def sample_labelled(docs: DataFrame, per_language: int, max_chars: int) -> tuple[list[str], list[str]]:
