@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_multiset
 from txrisk.operators import sinks
-from txrisk.plans import sink_jobs
+from txrisk.plans import deletion, sink_jobs
 from txrisk.plans.inputs import Inputs
 
 
@@ -40,7 +40,7 @@ def test_alerts_ids_unique_and_valid(spark, sf001):
 def test_purge_cascades(spark, sf001):
     key, fact = ["transaction_id", "transaction_date"], Inputs(spark, sf001).fact
     day = fact.groupBy("transaction_date").count().orderBy(F.desc("count"), "transaction_date").first()[0]
-    out = {r.table_name: r for r in sink_jobs.purge_transactions_by_date(spark, sf001, day).collect()}
+    out = {r.table_name: r for r in deletion.purge_transactions_by_date(spark, sf001, day).collect()}
     assert set(out) == {"fact_transactions", "model_scores", "anomaly_scores", "alerts"}
     purged = fact.where(F.col("transaction_date") == F.lit(day))
     scores = spark.read.parquet(f"{sf001}/score_history.parquet")
