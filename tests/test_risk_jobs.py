@@ -16,6 +16,7 @@ from txrisk.plans.inputs import Inputs
 
 CASES = [
     (risk_jobs.calibrate_risk_scores, calibration.CALIBRATE_RISK_SCORES_SQL),
+    (risk_jobs.decide_by_expected_cost, calibration.DECIDE_BY_EXPECTED_COST_SQL),
     (risk_jobs.customer_velocity, customers.CUSTOMER_VELOCITY_SQL),
     (risk_jobs.customer_history, customers.CUSTOMER_HISTORY_SQL),
     (risk_jobs.compare_model_versions, versions.COMPARE_MODEL_VERSIONS_SQL),
@@ -42,6 +43,20 @@ def test_calibration_steps(spark):
     assert calibration.fit_calibration(labelled.limit(0)).count() == 0
 
 
+def test_decisions_weigh_amounts(spark):
+    """Made-up scores: half of the earlier ones at 0.5 were fraud, so only large amounts are flagged."""
+    early, late = dt.date(2025, 1, 1), dt.date(2025, 1, 30)
+    rows = [(1, early, "a", 0.5, 10, True, False), (2, early, "a", 0.5, 10, False, False), (3, late, "a", 0.5, 99, True, True),
+            (4, late, "a", 0.6, 101, False, False), (5, late, "b", 0.9, 1, False, True)]
+    scored = spark.createDataFrame([(*r[:4], Decimal(r[4]), *r[5:]) for r in rows],
+                                   "transaction_id long, transaction_date date, model_version string, risk_score double, "
+                                   "cost_if_fraud decimal(18,6), is_fraud boolean, flag_xgb boolean")
+    decided = calibration.decide_by_expected_cost(scored)
+    assert {r.transaction_id: (r.fraud_probability, r.flag_by_cost) for r in decided.collect()} == {3: (0.5, False), 4: (0.5, True), 5: (None, True)}
+    costs = {r.flag_name: (r.fp, r.fn, r.total_cost) for r in calibration.decision_costs(decided).collect()}
+    assert costs == {"flag_by_cost": (2, 1, Decimal(199)), "flag_xgb": (1, 0, Decimal(50))}
+
+
 def test_velocity_at_the_edges(spark):
     """Made-up payments: equal times, exactly a day apart, around midnight, and one busy customer."""
     base = dt.datetime(2025, 1, 2, 0, 0, 0)

@@ -7,12 +7,14 @@ a range of n transactions has at most about n ** (2/3) pools, since their fraud
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.config import FP_COST
 from txrisk.operators.views import LATEST_SCORE_CTES
 
 CELLS = 1_000
@@ -76,11 +78,36 @@ def calibrated(scored: DataFrame, steps: DataFrame) -> DataFrame:
     return scored.join(table, fits, "left").select(*[scored[c] for c in scored.columns], "calibrated_score")
 
 
+def decide_by_expected_cost(scored: DataFrame, day: dt.date = dt.date(2025, 1, 25), review_cost: int = FP_COST) -> DataFrame:
+    """Transactions from ``day`` on, flagged by cost where their expected fraud cost exceeds
+    ``review_cost``.
+
+    Fraud probabilities come from earlier transactions alone.  A model version without any has none,
+    and its transactions keep the classifier's flag.
+    """
+    past = F.col("transaction_date") < F.lit(day)
+    found = calibrated(scored.where(~past), fit_calibration(scored.where(past)))
+    by_cost = F.col("calibrated_score") * F.col("cost_if_fraud").cast("double") > review_cost
+    return found.select("transaction_id", "transaction_date", "model_version", "risk_score", "cost_if_fraud",
+                        F.col("calibrated_score").alias("fraud_probability"), F.coalesce(by_cost, "flag_xgb").alias("flag_by_cost"),
+                        "flag_xgb", *[c for c in ("is_fraud",) if c in scored.columns])
+
+
+def decision_costs(decided: DataFrame, review_cost: int = FP_COST) -> DataFrame:
+    """False alarms, missed frauds and total cost under each of both flags."""
+    flags = F.explode(F.array(*[F.struct(F.lit(c).alias("flag_name"), F.col(c).alias("flag")) for c in ("flag_by_cost", "flag_xgb")]))
+    missed, alarm = F.col("is_fraud") & ~F.col("flag"), ~F.col("is_fraud") & F.col("flag")
+    lost = F.coalesce(F.sum(F.when(missed, F.col("cost_if_fraud"))), F.lit(0))
+    return decided.select("is_fraud", "cost_if_fraud", flags.alias("f")).select("is_fraud", "cost_if_fraud", "f.*").groupBy("flag_name").agg(
+        F.count_if(alarm).alias("fp"), F.count_if(missed).alias("fn"),
+        (lost + F.count_if(alarm) * review_cost).cast("decimal(38,6)").alias("total_cost"))
+
+
 # Reference SQL (DuckDB): the least rate of all spans that end at a score or later, and of these the
 # greatest over all spans that start at it or earlier.
-CALIBRATE_RISK_SCORES_SQL = f"""WITH {LATEST_SCORE_CTES},
+_STEP_CTES = """
 counts AS (
-  SELECT model_version, risk_score, count(*) AS n, count(*) FILTER (WHERE is_fraud) AS fraud FROM el GROUP BY ALL
+  SELECT model_version, risk_score, count(*) AS n, count(*) FILTER (WHERE is_fraud) AS fraud FROM {rows} GROUP BY ALL
 ),
 sums AS (
   SELECT *, sum(n) OVER w AS sum_n, sum(fraud) OVER w AS sum_fraud FROM counts
@@ -96,7 +123,21 @@ least_rates AS (
     min(rate) OVER (PARTITION BY model_version, first_score ORDER BY last_score DESC) AS rate
   FROM spans
 ),
-steps AS (SELECT model_version, risk_score, max(rate) AS calibrated_score FROM least_rates GROUP BY ALL)
+steps AS (SELECT model_version, risk_score, max(rate) AS calibrated_score FROM least_rates GROUP BY ALL)"""
+
+CALIBRATE_RISK_SCORES_SQL = f"""WITH {LATEST_SCORE_CTES},{_STEP_CTES.format(rows="el")}
 SELECT transaction_id, transaction_date, model_version, risk_score, calibrated_score,
   calibrated_score * CAST(cost_if_fraud AS DOUBLE) AS calibrated_loss_aed
 FROM el JOIN steps USING (model_version, risk_score)"""
+
+DECIDE_BY_EXPECTED_COST_SQL = f"""WITH {LATEST_SCORE_CTES},
+past AS (SELECT * FROM el WHERE transaction_date < DATE '2025-01-25'),{_STEP_CTES.format(rows="past")},
+decided AS (
+  SELECT el.*, coalesce(
+    (SELECT arg_max(s.calibrated_score, s.risk_score) FROM steps s WHERE s.model_version = el.model_version AND s.risk_score <= el.risk_score),
+    (SELECT min(s.calibrated_score) FROM steps s WHERE s.model_version = el.model_version)) AS fraud_probability
+  FROM el WHERE transaction_date >= DATE '2025-01-25'
+)
+SELECT transaction_id, transaction_date, model_version, risk_score, cost_if_fraud, fraud_probability,
+  coalesce(fraud_probability * CAST(cost_if_fraud AS DOUBLE) > 50, flag_xgb) AS flag_by_cost, flag_xgb
+FROM decided"""
