@@ -23,9 +23,7 @@ ODD = [None, "", " ", "a", "a  b \n\n c\n d ", "x\t\n y　z", "Ärger's  <|endof
 
 @cache
 def load(name):
-    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokens.tokenizer_file(name))
 
 
 def plain(name, texts, end_id):

@@ -74,9 +74,9 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes texts with a tokenizer file of the tokenizers library.
 
-    The ids equal those of encoding each whole text at once without special tokens: ``split``
-    cuts a text only where the tokenizer cuts it too, and texts with unusual white space are
-    encoded whole.
+    The ids equal those of encoding each whole text at once without adding special tokens:
+    ``split`` cuts a text only where the tokenizer cuts it too, and texts with unusual white space, or
+    in which a special token is written out, are encoded whole.
     """
 
     def __init__(self, path: str, split) -> None:
@@ -84,7 +84,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([UNUSUAL, *special])
         self.model = self.tokenizer.model
         self.stops = {stop: self.tokenizer.encode(stop, add_special_tokens=False).ids[0] for stop in ".,"}
         self.split = split
@@ -137,7 +138,7 @@ class TextEncoder:
         if len(self.index) > MOST_WORDS:
             self._clear()
         texts = pc.fill_null(texts, "")
-        whole = np.asarray(pc.match_substring_regex(texts, UNUSUAL))
+        whole = np.asarray(pc.match_substring_regex(texts, self.whole))
         words, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts.to_pylist()):
             found = ["\r" * (self.split is BYTE_LEVEL) + text] if whole[i] else self.split(text)
