@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_multiset
@@ -73,3 +74,49 @@ def test_details_with_repeated_keys_are_json(spark):
     bad = ['{"a":1', '{"a":1,"a":2} x', '{"a":1,"a":2},"y":{}', '{"a":1,"a":2}}', '{"a":1,"a":}', '{"a":1,"a":[1,}', "x", ""]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", sinks.is_json(F.col("t")).alias("ok")).collect()
     assert {r.t for r in rows if r.ok} == set(good)
+
+
+def test_branches_keep_appends_apart(spark, sf001):
+    """A score batch with one bad value stores nothing, and jobs over one folder do not see each other."""
+    from txrisk.plans.loading_jobs import warehouse_from_inputs
+    from txrisk.plans.sink_jobs import append_scores
+
+    first, second = (warehouse_from_inputs(spark, sf001) for _ in range(2))
+    before, now = first.read("model_scores").count(), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    assert before == spark.read.parquet(f"{sf001}/score_history.parquet").count()
+    keys = first.read("fact_transactions").select("transaction_id", "transaction_date").limit(40).cache()
+    bad = keys.withColumn("risk_score", F.when(F.col("transaction_id") == keys.agg(F.max("transaction_id")).first()[0], 1.5).otherwise(0.5))
+    assert append_scores(first, bad, "test_v1", 0.3, now).count() == 0
+    assert append_scores(first, keys.withColumn("risk_score", F.lit(0.5)), "test_v1", 0.3, now).count() == 40
+    assert (first.read("model_scores").count(), second.read("model_scores").count()) == (before + 40, before)
+    with pytest.raises(ValueError, match="shares files"):
+        deletion.purge_date(first, dt.date(2025, 1, 5))
+
+
+def test_scores_are_computed_once(spark, sf001):
+    """Appending runs the model behind the scores once per row."""
+    from txrisk.plans.loading_jobs import warehouse_from_inputs
+    from txrisk.plans.sink_jobs import append_scores
+
+    runs = spark.sparkContext.accumulator(0)
+
+    def model(batches):
+        for batch in batches:
+            runs.add(len(batch))
+            yield batch.assign(risk_score=0.5)
+
+    wh = warehouse_from_inputs(spark, sf001)
+    keys = wh.read("fact_transactions").select("transaction_id", "transaction_date")
+    scored = keys.mapInPandas(model, "transaction_id long, transaction_date date, risk_score double")
+    append_scores(wh, scored, "test_v1", 0.3, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    assert runs.value == keys.count()
+
+
+def test_files_follow_the_size_of_the_data(spark, sf001):
+    """However many tasks write a small fact table, each date gets one file."""
+    from txrisk.plans.inputs import loaded_warehouse
+
+    wh = loaded_warehouse(spark, sf001)
+    fact = wh.read("fact_transactions").repartition(40)
+    files = wh.read_segment("fact_transactions", wh.stage("fact_transactions", fact)[0]).inputFiles()
+    assert len(files) == fact.select("transaction_date").distinct().count()

@@ -91,12 +91,13 @@ def match_natural_keys(scored: DataFrame, fact: DataFrame) -> DataFrame:
     transaction and occurs once among the scorer rows; ``reason`` says why not otherwise.
 
     Keys compare exactly: time as a double, amount as a decimal.  Both sides are counted per
-    key before joining, so no key's rows are paired with each other.
+    key before joining, so no key's rows are paired with each other; of ``fact``, only rows with a
+    delivered key are grouped.
     """
     has_key = F.col("time_seconds").isNotNull() & F.col("customer_id").isNotNull() \
         & F.col("amount").isNotNull()
     s_counts = scored.where(has_key).groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).alias("_ns"))
-    f_counts = fact.groupBy(*NATURAL_KEY).agg(
+    f_counts = fact.join(s_counts, NATURAL_KEY, "left_semi").groupBy(*NATURAL_KEY).agg(
         F.count(F.lit(1)).alias("_nf"),
         F.min("transaction_id").alias("_tid"),
         F.min_by("transaction_date", "transaction_id").alias("_tdate"),

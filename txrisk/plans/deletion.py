@@ -93,6 +93,8 @@ def _delete(wh: Warehouse, chosen: Column, people: DataFrame | None = None) -> D
     customers in ``people``; rows deleted and left per table."""
     spark = wh.spark
     wh.state(refresh=True)
+    if any(not s["path"].startswith(f"{wh.root}/") for name in TABLES for s in wh.segments(name)):
+        raise ValueError(f"{wh.root} shares files with another warehouse, where the rows would remain")
     # Written down first: the files that tell which rows to delete go as well.
     gone = checkpointed(wh.read("fact_transactions").where(chosen).select(*TXN_KEY))
     hidden = checkpointed(rows_on_disk(wh, "fact_transactions").where(chosen).select(*TXN_KEY).distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import loading, validation
 from txrisk.session import new_run_dir
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, table_version
 from txrisk.sources.warehouse import Warehouse
 
 
@@ -62,8 +62,8 @@ def load_new_batches(wh: Warehouse, raw: DataFrame, stored_geo: DataFrame,
         geo_seg = wh.stage("dim_geo_area", loading.load_geo_dimension(rows, geo))
         cust_seg = wh.stage("dim_customer", loading.upsert_customer_dimension(rows, customers))
         staged_geo = wh.read_segment("dim_geo_area", geo_seg[0])
-        fact_new = loading.build_fact(rows, staged_geo, wh.read("fact_transactions"),
-                                      keep_batch=True).persist()
+        stored = wh.read("fact_transactions") if state["tables"]["fact_transactions"] else None
+        fact_new = loading.build_fact(rows, staged_geo, stored, keep_batch=True).persist()
         fact_seg = wh.stage("fact_transactions", fact_new)
         loaded = {r["batch_id"]: r["n"] for r in
                   fact_new.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -97,11 +97,15 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_from_inputs(spark: SparkSession, folder: str, job: str = "warehouse") -> Warehouse:
-    """A new warehouse holding the loaded batches of ``folder`` and its stored score history."""
-    wh = Warehouse(spark, new_run_dir(spark, job))
-    load_new_batches(wh, read_table(spark, folder, "card_txn_raw"),
-                     read_table(spark, folder, "geo_area_dim"),
-                     read_table(spark, folder, "card_customers"))
-    from txrisk.plans.score_tables import append_score_rows
-    append_score_rows(wh, read_table(spark, folder, "score_history"))
-    return wh
+    """A new warehouse holding the loaded batches of ``folder`` and its stored score history.
+
+    It starts from the files of the warehouse that reports read, so only what is not loaded yet is
+    loaded; what a job appends stays its own.
+    """
+    from txrisk.plans.inputs import loaded_warehouse
+    wh = loaded_warehouse(spark, folder)
+    history = list(table_version(spark, folder, "score_history"))
+    if wh.state()["meta"].get("score_history") != history:
+        wh.publish(tables={"model_scores": wh.stage("model_scores", read_table(spark, folder, "score_history"))},
+                   meta={"score_history": history})
+    return wh.branch(new_run_dir(spark, job))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators import views
+from txrisk.operators import sinks, views
 from txrisk.schemas import MODEL_SCORES
 from txrisk.sources.warehouse import Warehouse
 
@@ -31,9 +31,15 @@ def latest_after_append(wh: Warehouse, new_rows: DataFrame) -> dict[str, list[di
     return {"latest_scores": segs + seg}
 
 
-def append_score_rows(wh: Warehouse, rows: DataFrame, meta: dict | None = None) -> list[dict]:
-    """Stage ``rows`` into the history and publish them with the updated newest table."""
+def append_score_rows(wh: Warehouse, rows: DataFrame, meta: dict | None = None, check: bool = False) -> list[dict]:
+    """Stage ``rows`` into the history and publish them with the updated newest table.
+
+    With ``check``, a score outside [0, 1] anywhere rejects all rows.  The check reads the staged
+    file, so a model behind ``rows`` runs once.
+    """
     seg = wh.stage("model_scores", rows)
+    if check and not sinks.scores_valid(wh.read_segment("model_scores", seg[0])).first()["ok"]:
+        seg = wh.stage("model_scores", wh.spark.createDataFrame([], MODEL_SCORES))
     staged = wh.read_segment("model_scores", seg[0])
     wh.publish(tables=latest_after_append(wh, staged), appends={"model_scores": seg}, meta=meta)
     return seg

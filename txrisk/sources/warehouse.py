@@ -128,6 +128,16 @@ class Warehouse:
         self._state = {**_empty_state(), "version": self.state()["version"]}
         self.publish()
 
+    def branch(self, root: str) -> Warehouse:
+        """A new warehouse at ``root`` that starts with the tables and batches of this one.
+
+        It names the same files, which are never changed, so nothing is copied and neither sees
+        what the other publishes later.  What streams have noted here does not carry over.
+        """
+        made = Warehouse(self.spark, root)
+        made.publish(tables=self.state()["tables"], batches=self.state()["batches"])
+        return made
+
     # -- tables ---------------------------------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> list[dict]:
         """Write ``df`` as a new, unpublished segment of table ``name``; return its entry."""
@@ -137,12 +147,12 @@ class Warehouse:
         path = f"{self.root}/tables/{name}/{segment}"
         out = df.select(*[f.name for f in schema.fields])
         if part:
-            # No shuffle by date (one day would land in one task): each task sorts its rows by
-            # date, customer and time and writes one file per date it holds, which also gives
-            # tight min/max statistics for skipping.
+            # Rows of one date meet, so that the number of files follows the size of the data and
+            # not the number of tasks; adaptive execution splits large dates over several tasks.
+            # Sorting by customer and time gives tight min/max statistics for skipping.
             order = [part] + [c for c in ("customer_id", "transaction_ts", "transaction_id")
                               if c in out.columns]
-            out.sortWithinPartitions(*order).write.partitionBy(part).parquet(path)
+            out.hint("rebalance", part).sortWithinPartitions(*order).write.partitionBy(part).parquet(path)
         else:
             out.write.parquet(path)
         return [{"path": path, "drop_dates": []}]

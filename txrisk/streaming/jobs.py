@@ -85,8 +85,8 @@ def score_new_transactions(bundle: Bundle, model_version: str, threshold: float)
         rows = feature_source_rows(batch).join(new.select(*TXN_KEY), TXN_KEY, "left_semi")
         keyed = score_with_bundle(rows, bundle)
         now = dt.datetime.now(dt.timezone.utc)
-        stamped = sinks.only_if_valid(sinks.stamp_scores(keyed, model_version, threshold, now), keyed)
-        append_score_rows(wh, stamped, meta={f"scored:{model_version}": processed})
+        stamped = sinks.stamp_scores(keyed, model_version, threshold, now)
+        append_score_rows(wh, stamped, meta={f"scored:{model_version}": processed}, check=True)
     return hook
 
 
