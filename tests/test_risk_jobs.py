@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_multiset
-from txrisk.operators import alerts, calibration, customers, versions
+from txrisk.operators import alerts, calibration, capacity, customers, versions
 from txrisk.plans import risk_jobs, warehouse
 from txrisk.plans.inputs import Inputs
 
 CASES = [
     (risk_jobs.calibrate_risk_scores, calibration.CALIBRATE_RISK_SCORES_SQL),
     (risk_jobs.decide_by_expected_cost, calibration.DECIDE_BY_EXPECTED_COST_SQL),
+    (risk_jobs.daily_review_capacity, capacity.DAILY_REVIEW_CAPACITY_SQL),
     (risk_jobs.customer_velocity, customers.CUSTOMER_VELOCITY_SQL),
     (risk_jobs.customer_history, customers.CUSTOMER_HISTORY_SQL),
     (risk_jobs.compare_model_versions, versions.COMPARE_MODEL_VERSIONS_SQL),
