@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.functions import money_sum, rate_pct
 from txrisk.functions.columns import avg_from_totals
-from txrisk.operators import views
+from txrisk.operators import sinks, views
 from txrisk.plans.loading_jobs import load_new_batches
 from txrisk.plans.modeling import feature_source_rows, score_with_bundle
 from txrisk.plans.score_tables import append_score_rows
 from txrisk.plans.sink_jobs import store_alerts
-from txrisk.operators import sinks
 from txrisk.schemas import TXN_KEY
 from txrisk.sources.bundle import Bundle
 from txrisk.sources.warehouse import Warehouse
@@ -24,9 +23,16 @@ from txrisk.sources.warehouse import Warehouse
 Hook = Callable[[Warehouse, DataFrame, int], None]
 
 
-def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of Parquet files arriving in ``source``, a bounded number per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+    """A stream of Parquet files arriving in ``source``.
+
+    A micro-batch takes whole files up to ``BYTES_PER_TRIGGER``, so that their number follows the
+    size of the data and not the number of files.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(source)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -105,7 +111,8 @@ def run_load_stream(spark: SparkSession, source: str, wh_root: str, checkpoint:
                     hooks: tuple[Hook, ...] = (), available_now: bool = True):
     """Load raw batch files as they arrive; each micro-batch is loaded like a nightly run.
 
-    Batches arrive whole, one file each, in ``batch_id`` order.  A replayed micro-batch finds its batches committed and loads nothing twice;
+    Batches arrive whole, one file each, in ``batch_id`` order; a micro-batch may hold several.
+    A replayed micro-batch finds its batches committed and loads nothing twice;
     rows that come later for a loaded batch stop the stream with an error instead of getting
     lost.  Hooks consume newly published fact segments exactly once.
     """
