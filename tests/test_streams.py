@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_edge_cases import customers, geo, raw_df, raw_row
 from txrisk.session import new_run_dir
@@ -30,13 +31,18 @@ def cut(request, monkeypatch):
     return 2, 3
 
 
-def test_load_stream(spark, cut):
-    base, runs = new_run_dir(spark, "load-stream-test"), []
+def test_load_stream(spark, cut, monkeypatch):
+    base, runs, scored = new_run_dir(spark, "load-stream-test"), [], []
 
     def count(wh, batch, epoch):
         runs.append(epoch)
 
-    hooks = (count,)
+    def score(rows, bundle):
+        scored.extend((r.transaction_id, float(r.amount)) for r in rows.collect())
+        return rows.select("transaction_id", "transaction_date", F.lit(0.5).alias("risk_score"))
+
+    monkeypatch.setattr(jobs, "score_with_bundle", score)
+    hooks = (count, jobs.score_new_transactions(None, "v1", 0.3))
     for part, n in zip((BATCHES[:2], BATCHES[2:]), cut, strict=True):
         deliver(spark, f"{base}/source", part)
         jobs.run_load_stream(spark, f"{base}/source", f"{base}/wh", f"{base}/checkpoint", geo(spark), customers(spark), hooks)
@@ -45,3 +51,5 @@ def test_load_stream(spark, cut):
     fact = wh.read("fact_transactions")
     loaded = [(1, 20.0), (3, 10.0), (4, 10.0)]
     assert sorted((r.transaction_id, float(r.amount)) for r in fact.collect()) == loaded
+    assert sorted(scored) == loaded
+    assert wh.read("model_scores").count() == 3

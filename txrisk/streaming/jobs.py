@@ -88,7 +88,10 @@ def score_new_transactions(bundle: Bundle, model_version: str, threshold: float)
         new, processed = unprocessed_fact(wh, f"scored:{model_version}")
         if new is None:
             return
-        rows = feature_source_rows(batch).join(new.select(*TXN_KEY), TXN_KEY, "left_semi")
+        # A rejected batch may carry the same transactions with other values.
+        accepted = wh.read("batch_report").where("accepted").select("batch_id")
+        rows = feature_source_rows(batch.join(accepted, "batch_id", "left_semi")).join(
+            new.select(*TXN_KEY), TXN_KEY, "left_semi")
         keyed = score_with_bundle(rows, bundle)
         now = dt.datetime.now(dt.timezone.utc)
         stamped = sinks.stamp_scores(keyed, model_version, threshold, now)
