@@ -43,7 +43,7 @@ def test_load_stream(spark, cut, monkeypatch):
         return rows.select("transaction_id", "transaction_date", F.lit(0.5).alias("risk_score"))
 
     monkeypatch.setattr(jobs, "score_with_bundle", score)
-    hooks = (count, jobs.update_daily_state, jobs.score_new_transactions(None, "v1", 0.3))
+    hooks = (count, jobs.update_daily_state, jobs.score_new_transactions(None, "v1", 0.3), lambda wh, *_: jobs.rebuild_queue(wh))
     for part, n in zip((BATCHES[:2], BATCHES[2:]), cut, strict=True):
         deliver(spark, f"{base}/source", part)
         jobs.run_load_stream(spark, f"{base}/source", f"{base}/wh", f"{base}/checkpoint", geo(spark), customers(spark), hooks)
@@ -54,5 +54,6 @@ def test_load_stream(spark, cut, monkeypatch):
     assert sorted((r.transaction_id, float(r.amount)) for r in fact.collect()) == loaded
     assert sorted(scored) == loaded
     assert wh.read("model_scores").count() == 3
+    assert sorted(r.transaction_id for r in wh.read("investigation_queue").collect()) == [1, 3, 4]
     days = jobs.daily_monitoring_from_state(wh.read("daily_state")).collect()
     assert days == views.daily_monitoring(fact).collect()
