@@ -57,3 +57,13 @@ def test_load_stream(spark, cut, monkeypatch):
     assert sorted(r.transaction_id for r in wh.read("investigation_queue").collect()) == [1, 3, 4]
     days = jobs.daily_monitoring_from_state(wh.read("daily_state")).collect()
     assert days == views.daily_monitoring(fact).collect()
+
+
+def test_each_id_passes_once_from_its_first_delivery(spark, cut):
+    base = new_run_dir(spark, "dedup-stream-test")
+    for part, n in zip((BATCHES[:2], BATCHES[2:]), cut, strict=True):
+        deliver(spark, f"{base}/source", part)
+        query = jobs.run_dedup_stream(spark, f"{base}/source", f"{base}/sink", f"{base}/checkpoint")
+        assert query.lastProgress["batchId"] + 1 == n
+    passed = spark.read.parquet(f"{base}/sink").select("transaction_id", "batch_id").collect()
+    assert sorted(map(tuple, passed)) == [(1, 1), (2, 1), (3, 2), (4, 3)]

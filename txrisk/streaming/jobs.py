@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.functions import money_sum, rate_pct
 from txrisk.functions.columns import avg_from_totals
-from txrisk.operators import sinks, views
+from txrisk.operators import loading, sinks, views
 from txrisk.plans.loading_jobs import load_new_batches
 from txrisk.plans.modeling import feature_source_rows, score_with_bundle
 from txrisk.plans.score_tables import append_score_rows
@@ -143,14 +143,20 @@ def run_dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: st
                      available_now: bool = True):
     """Pass each transaction id on once, from its first delivery (batches arrive in order).
 
-    ``dropDuplicates`` keeps every id seen in the checkpointed state store, so a re-delivery is
-    dropped however late it comes; the Parquet sink is exactly-once.
+    The Parquet files in ``sink`` hold every id passed on, so a re-delivery is dropped however late
+    it comes.  A replayed micro-batch adds only what its first run had not written yet.
     """
     cols = ["transaction_id", "batch_id", "ingested_at", "time_seconds", "customer_id", "amount",
             "class", "geo_area"]
-    deduped = file_stream(spark, source, schemas.RAW).select(*cols).dropDuplicates(["transaction_id"])
-    return _run(deduped.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                checkpoint, available_now)
+    records = file_stream(spark, source, schemas.RAW).select(*cols)
+    spark.createDataFrame([], records.schema).write.mode("ignore").parquet(sink)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        seen = spark.read.schema(records.schema).parquet(sink).select("transaction_id")
+        new = loading.first_deliveries(batch).join(seen, "transaction_id", "left_anti")
+        new.write.mode("append").parquet(sink)
+
+    return _run(records.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def run_latest_score_stream(spark: SparkSession, source: str, changes: str, checkpoint: str,
