@@ -59,6 +59,14 @@ def test_load_stream(spark, cut, monkeypatch):
     assert days == views.daily_monitoring(fact).collect()
 
 
+def test_area_ids_do_not_depend_on_the_number_of_micro_batches(spark, cut):
+    base = new_run_dir(spark, "area-stream-test")
+    deliver(spark, f"{base}/source", [[raw_row(1, 1, area="Zinc Bay")], [raw_row(2, 2, area="Alder Point")]])
+    jobs.run_load_stream(spark, f"{base}/source", f"{base}/wh", f"{base}/checkpoint", geo(spark), customers(spark))
+    areas = {r.geo_area_name: r.geo_area_id for r in jobs.Warehouse(spark, f"{base}/wh").read("dim_geo_area").collect()}
+    assert areas["Zinc Bay"] == 3 and areas["Alder Point"] == 4
+
+
 def test_each_id_passes_once_from_its_first_delivery(spark, cut):
     base = new_run_dir(spark, "dedup-stream-test")
     for part, n in zip((BATCHES[:2], BATCHES[2:]), cut, strict=True):

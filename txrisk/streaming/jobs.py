@@ -129,7 +129,7 @@ def run_load_stream(spark: SparkSession, source: str, wh_root: str, checkpoint:
         if late:
             raise ValueError(f"rows arrived for batches that are loaded already: {sorted(late)}")
         load_new_batches(wh, batch, stored_geo, stored_customers,
-                         meta={"arrivals": arrivals | {str(b): arrival for b in here}})
+                         meta={"arrivals": arrivals | {str(b): arrival for b in here}}, areas_by_batch=True)
         for hook in hooks:
             wh.state(refresh=True)
             hook(wh, batch, epoch)
