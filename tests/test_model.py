@@ -84,6 +84,30 @@ def test_classifier_finds_planted_signal_and_bundle_round_trip(spark):
     assert again.join(before, "transaction_id").where(F.col("risk_score") != F.col("a")).count() == 0
 
 
+def test_models_of_several_weights_take_the_jobs_of_one(spark):
+    rows = _staging_rows(spark, 400, np.random.default_rng(5))
+    prepared = features.apply_features(rows, features.fit_features(rows), keep=["transaction_id", "is_fraud"]).cache()
+    jobs, models = {}, {}
+    for weights in ([1.0], [9.0, 3.0, 1.0]):
+        spark.sparkContext.setJobGroup(f"fit-{len(weights)}", "")
+        models[len(weights)] = classifier.train_classifiers(prepared, weights, rounds=5)
+        jobs[len(weights)] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{len(weights)}"))
+    assert 0 < jobs[3] <= jobs[1] + 3
+    assert models[3][2] == models[1][0] and models[3][0] != models[3][1]
+    # The first tree holds the weighted mean label of each leaf, here compared with a plain calculation.
+    first = models[1][0]
+    data = prepared.select("features", "is_fraud").collect()
+    leaf_of = {}
+    for r in data:
+        node = 0
+        while node < 7:
+            x = r.features[first.features[0][node]] or 0.0
+            node = 2 * node + (1 if x <= first.thresholds[0][node] else 2)
+        leaf_of.setdefault(node - 7, []).append(1.0 if r.is_fraud else -1.0)
+    for leaf, labels in leaf_of.items():
+        assert first.leaves[0][leaf] == pytest.approx(np.mean(labels), abs=1e-5)
+
+
 def test_class_weight_candidates(spark):
     df = spark.createDataFrame([(False,)] * 90 + [(True,)] * 10, "is_fraud boolean")
     rows = classifier.class_weight_candidates(df).collect()
