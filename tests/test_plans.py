@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from txrisk.operators import views
 from txrisk.plans import charts, evaluation, modeling, reporting, warehouse
+from txrisk.session import small_table
+from txrisk.sources.warehouse import TABLES, Warehouse
 
 JVM_ONLY = [
     warehouse.load_fact_transactions, warehouse.validate_raw_batches, warehouse.orphan_rows,
@@ -45,3 +48,11 @@ def test_split_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_tables_without_rows_drop_out_of_plans(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    scored = views.scored_transactions(wh.read("fact_transactions"), wh.read("model_scores"), wh.read("latest_scores"))
+    assert scored._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
+    rows = [(1, "missing_area", None), (2, "null_label", 3)]   # made up for the test
+    assert [tuple(r) for r in small_table(spark, rows, TABLES["batch_rejections"][0]).collect()] == rows
