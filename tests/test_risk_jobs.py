@@ -93,6 +93,11 @@ def test_history_grows_batch_by_batch(spark, sf001):
     assert any(r[1] > 1 for r in whole)
 
 
+def test_alert_rules_join_transactions_once(spark, sf001):
+    """The returned requests are read again, not derived again."""
+    assert "Join" not in risk_jobs.alert_rules(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_alert_rules_store_each_alert_once(spark, sf001):
     first = {tuple(r) for r in risk_jobs.alert_rules(spark, sf001).collect()}
     wh = Inputs(spark, sf001).warehouse
